@@ -47,7 +47,7 @@ def top_client_ips(
 
 TOP_CLIENT_IPS_SQL = """
 SELECT trim(ip_address, ' ') AS ip_address, count(*) AS request_count,
-       CAST(count_if(status_code >= 400) AS BIGINT) AS error_count,
+       CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count,
        count(DISTINCT endpoint) AS distinct_endpoints
 FROM access_log
 WHERE event_timestamp >= TIMESTAMP '2026-03-08 00:00:00' - INTERVAL 24 HOUR
@@ -87,11 +87,11 @@ WITH m AS (
   GROUP BY 1, 2),
 p AS (SELECT ip, minute, n, row_number() OVER (PARTITION BY ip ORDER BY n DESC, minute) AS rk FROM m)
 SELECT ip AS ip_address,
-       CAST(count_if(n > 60) AS BIGINT) AS minutes_over,
+       CAST(count(*) FILTER (WHERE n > 60) AS BIGINT) AS minutes_over,
        max(n) AS peak_requests,
        max(CASE WHEN rk = 1 THEN minute END) AS peak_minute,
        CAST(sum(n) AS BIGINT) AS total_requests
-FROM p GROUP BY ip HAVING count_if(n > 60) > 0
+FROM p GROUP BY ip HAVING count(*) FILTER (WHERE n > 60) > 0
 """
 
 
@@ -194,9 +194,9 @@ def bot_traffic_share(logs: DataFrame) -> DataFrame:
 
 BOT_TRAFFIC_SHARE_SQL = """
 SELECT date_trunc('hour', event_timestamp) AS hour, count(*) AS total_requests,
-       CAST(count_if(regexp_matches(lower(user_agent), 'bot|crawler|spider|probe|compatible;')) AS BIGINT)
+       CAST(count(*) FILTER (WHERE regexp_matches(lower(user_agent), 'bot|crawler|spider|probe|compatible;')) AS BIGINT)
          AS bot_requests,
-       CAST((20000 * count_if(regexp_matches(lower(user_agent), 'bot|crawler|spider|probe|compatible;'))
+       CAST((20000 * count(*) FILTER (WHERE regexp_matches(lower(user_agent), 'bot|crawler|spider|probe|compatible;'))
              + count(*)) // (2 * count(*)) AS DOUBLE) / 100 AS bot_share_pct
 FROM access_log WHERE event_timestamp IS NOT NULL GROUP BY 1
 """

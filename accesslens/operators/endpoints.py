@@ -95,7 +95,7 @@ ERROR_RATE_BY_ENDPOINT_LAST_HOUR_SQL = """
 SELECT endpoint, total_requests, error_count,
        CAST((20000 * error_count + total_requests) // (2 * total_requests) AS DOUBLE) / 100 AS error_rate_pct
 FROM (SELECT endpoint, count(*) AS total_requests,
-             CAST(count_if(status_code >= 400) AS BIGINT) AS error_count
+             CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count
       FROM access_log
       WHERE event_timestamp >= TIMESTAMP '2026-03-08 00:00:00' - INTERVAL 1 HOUR
       GROUP BY endpoint)
@@ -157,7 +157,7 @@ CASE WHEN regexp_full_match(split_part(endpoint, '?', 1), '/products/[0-9]+') TH
 
 ENDPOINT_FAMILY_STATS_SQL = f"""
 SELECT {FAMILY_SQL} AS family, count(*) AS request_count,
-       CAST(count_if(status_code >= 400) AS BIGINT) AS error_count,
+       CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count,
        avg(response_time_ms) AS avg_response_time_ms,
        count(DISTINCT endpoint) AS distinct_endpoints
 FROM access_log GROUP BY 1
@@ -248,8 +248,8 @@ WITH w AS (
   FROM access_log
   WHERE event_timestamp >= TIMESTAMP '2026-03-07 22:00:00' AND event_timestamp < TIMESTAMP '2026-03-08 00:00:00'),
 g AS (
-  SELECT family, CAST(count_if(cur) AS BIGINT) AS current_requests,
-         CAST(count_if(NOT cur) AS BIGINT) AS prior_requests,
+  SELECT family, CAST(count(*) FILTER (WHERE cur) AS BIGINT) AS current_requests,
+         CAST(count(*) FILTER (WHERE NOT cur) AS BIGINT) AS prior_requests,
          avg(CASE WHEN cur THEN rt END) AS current_avg_ms,
          avg(CASE WHEN NOT cur THEN rt END) AS prior_avg_ms
   FROM w GROUP BY family)
@@ -273,7 +273,7 @@ def per_minute_endpoint_family_matrix(
 
 PER_MINUTE_ENDPOINT_FAMILY_MATRIX_SQL = f"""
 SELECT date_trunc('minute', event_timestamp) AS minute, {FAMILY_SQL} AS family,
-       count(*) AS request_count, CAST(count_if(status_code >= 400) AS BIGINT) AS error_count
+       count(*) AS request_count, CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count
 FROM access_log
 WHERE event_timestamp >= TIMESTAMP '2026-03-08 00:00:00' - INTERVAL 6 HOUR
 GROUP BY 1, 2

@@ -133,7 +133,7 @@ s AS (
   FROM o)
 SELECT ip AS ip_address, user_agent, min(ts) AS session_start, max(ts) AS session_end,
        count(*) AS requests, count(DISTINCT endpoint) AS distinct_endpoints,
-       CAST(count_if(status_code >= 400) AS BIGINT) AS error_count
+       CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count
 FROM s GROUP BY ip, user_agent, sn
 """
 
@@ -165,7 +165,7 @@ SELECT CAST(session_start AS DATE) AS day, count(*) AS sessions,
        count(DISTINCT row(ip_address, user_agent IS NULL, coalesce(user_agent, ''))) AS visitors,
        avg(requests) AS avg_requests,
        avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS avg_duration_s,
-       CAST(count_if(requests = 1) AS BIGINT) AS bounces
+       CAST(count(*) FILTER (WHERE requests = 1) AS BIGINT) AS bounces
 FROM sess GROUP BY 1
 """
 )

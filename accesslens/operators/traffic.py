@@ -77,7 +77,7 @@ SELECT minute, total_requests, error_count,
          AS error_rate_pct
 FROM (SELECT date_trunc('minute', event_timestamp) AS minute,
              count(*) AS total_requests,
-             CAST(count_if(status_code >= 400) AS BIGINT) AS error_count
+             CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count
       FROM access_log GROUP BY 1)
 ORDER BY minute DESC NULLS FIRST
 """
@@ -128,7 +128,7 @@ ERROR_SERIES_SQL = """
 SELECT minute,
        CAST((20000 * e + t) // (2 * t) AS DOUBLE) / 100 AS error_rate_pct
 FROM (SELECT date_trunc('minute', event_timestamp) AS minute, count(*) AS t,
-             CAST(count_if(status_code >= 400) AS BIGINT) AS e
+             CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS e
       FROM access_log GROUP BY 1)
 ORDER BY minute ASC NULLS LAST
 LIMIT 60
@@ -172,11 +172,11 @@ def status_class_per_minute(logs: DataFrame) -> DataFrame:
 
 STATUS_CLASS_PER_MINUTE_SQL = """
 SELECT date_trunc('minute', event_timestamp) AS minute,
-       CAST(count_if(status_code BETWEEN 200 AND 299) AS BIGINT) AS s2xx,
-       CAST(count_if(status_code BETWEEN 300 AND 399) AS BIGINT) AS s3xx,
-       CAST(count_if(status_code BETWEEN 400 AND 499) AS BIGINT) AS s4xx,
-       CAST(count_if(status_code BETWEEN 500 AND 599) AS BIGINT) AS s5xx,
-       CAST(count_if(status_code IS NULL OR status_code < 200 OR status_code > 599) AS BIGINT) AS other
+       CAST(count(*) FILTER (WHERE status_code BETWEEN 200 AND 299) AS BIGINT) AS s2xx,
+       CAST(count(*) FILTER (WHERE status_code BETWEEN 300 AND 399) AS BIGINT) AS s3xx,
+       CAST(count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS BIGINT) AS s4xx,
+       CAST(count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS BIGINT) AS s5xx,
+       CAST(count(*) FILTER (WHERE status_code IS NULL OR status_code < 200 OR status_code > 599) AS BIGINT) AS other
 FROM access_log GROUP BY 1
 """
 
@@ -202,7 +202,7 @@ SELECT minute, timed_requests, slow_requests,
        END AS slow_pct
 FROM (SELECT date_trunc('minute', event_timestamp) AS minute,
              count(response_time_ms) AS timed_requests,
-             CAST(count_if(response_time_ms > 1000) AS BIGINT) AS slow_requests
+             CAST(count(*) FILTER (WHERE response_time_ms > 1000) AS BIGINT) AS slow_requests
       FROM access_log GROUP BY 1)
 """
 
@@ -234,9 +234,9 @@ def late_arrivals_by_minute(logs: DataFrame, grace_minutes: int = 5) -> DataFram
 LATE_ARRIVALS_BY_MINUTE_SQL = """
 SELECT minute, on_time_rows, late_rows, last_loaded FROM (
   SELECT date_trunc('minute', event_timestamp) AS minute,
-         CAST(count_if(loaded_at < date_trunc('minute', event_timestamp) + INTERVAL 6 MINUTE) AS BIGINT)
+         CAST(count(*) FILTER (WHERE loaded_at < date_trunc('minute', event_timestamp) + INTERVAL 6 MINUTE) AS BIGINT)
            AS on_time_rows,
-         CAST(count_if(loaded_at >= date_trunc('minute', event_timestamp) + INTERVAL 6 MINUTE) AS BIGINT)
+         CAST(count(*) FILTER (WHERE loaded_at >= date_trunc('minute', event_timestamp) + INTERVAL 6 MINUTE) AS BIGINT)
            AS late_rows,
          max(loaded_at) AS last_loaded
   FROM access_log WHERE event_timestamp IS NOT NULL GROUP BY 1)
@@ -264,7 +264,7 @@ def hourly_traffic_rollup(logs: DataFrame) -> DataFrame:
 HOURLY_TRAFFIC_ROLLUP_SQL = """
 SELECT date_trunc('hour', event_timestamp) AS hour,
        count(*) AS request_count,
-       CAST(count_if(status_code >= 400) AS BIGINT) AS error_count,
+       CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count,
        avg(response_time_ms) AS avg_response_time_ms,
        count(DISTINCT ip_address) AS distinct_clients
 FROM access_log GROUP BY 1
@@ -326,7 +326,7 @@ peak AS (
   WHERE rk = 1),
 d AS (
   SELECT CAST(event_timestamp AS DATE) AS day, count(*) AS request_count,
-         CAST(count_if(status_code >= 400) AS BIGINT) AS errors,
+         CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS errors,
          avg(response_time_ms) AS avg_response_time_ms
   FROM access_log WHERE event_timestamp IS NOT NULL GROUP BY 1)
 SELECT d.day, d.request_count,
@@ -383,7 +383,7 @@ def requests_by_method(logs: DataFrame) -> DataFrame:
 
 REQUESTS_BY_METHOD_SQL = """
 SELECT http_method, count(*) AS request_count,
-       CAST(count_if(status_code >= 400) AS BIGINT) AS error_count,
+       CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count,
        avg(response_time_ms) AS avg_response_time_ms
 FROM access_log GROUP BY 1
 """
@@ -410,10 +410,8 @@ def rolling_error_rate_15m(logs: DataFrame, window_minutes: int = 15) -> DataFra
     """
     counts = _minute_counts(logs)
     spread = counts.select(
-        (F.col("m") + F.explode(F.sequence(F.lit(0), F.lit(window_minutes - 1)))).alias("m"),
-        "n",
-        "e",
-    )
+        "m", "n", "e", F.explode(F.sequence(F.lit(0), F.lit(window_minutes - 1))).alias("k")
+    ).select((F.col("m") + F.col("k")).alias("m"), "n", "e")
     windows = spread.groupBy("m").agg(
         F.sum("n").alias("window_requests"), F.sum("e").alias("window_errors")
     )
@@ -432,7 +430,7 @@ def rolling_error_rate_15m(logs: DataFrame, window_minutes: int = 15) -> DataFra
 ROLLING_ERROR_RATE_15M_SQL = """
 WITH m AS (
   SELECT date_trunc('minute', event_timestamp) AS minute, count(*) AS n,
-         CAST(count_if(status_code >= 400) AS BIGINT) AS e
+         CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS e
   FROM access_log WHERE event_timestamp IS NOT NULL GROUP BY 1)
 SELECT a.minute,
        CAST(sum(b.n) AS BIGINT) AS window_requests,
@@ -478,7 +476,7 @@ def error_burst_minutes(
 ERROR_BURST_MINUTES_SQL = """
 WITH m AS (
   SELECT date_trunc('minute', event_timestamp) AS minute, count(*) AS total_requests,
-         CAST(count_if(status_code >= 400) AS BIGINT) AS error_count
+         CAST(count(*) FILTER (WHERE status_code >= 400) AS BIGINT) AS error_count
   FROM access_log WHERE event_timestamp IS NOT NULL GROUP BY 1),
 q AS (SELECT *, epoch(minute) // 60 AS idx FROM m
       WHERE total_requests >= 20 AND 100 * error_count > 20 * total_requests),
@@ -519,9 +517,8 @@ def traffic_anomaly_zscore(
     bounds = start_idx.first()
     grid = spark.range(bounds["s"] + baseline_minutes, bounds["e"]).select(F.col("id").alias("m"))
     spread = counts.select(
-        (F.col("m") + F.explode(F.sequence(F.lit(1), F.lit(baseline_minutes)))).alias("m"),
-        F.col("n").alias("x"),
-    )
+        "m", "n", F.explode(F.sequence(F.lit(1), F.lit(baseline_minutes))).alias("k")
+    ).select((F.col("m") + F.col("k")).alias("m"), F.col("n").alias("x"))
     baseline = spread.groupBy("m").agg(
         F.sum("x").alias("s1"), F.sum(F.col("x") * F.col("x")).alias("s2")
     )
@@ -542,8 +539,15 @@ def traffic_anomaly_zscore(
         F.col("request_count").cast("long").alias("request_count"),
         (F.col("s1") / F.lit(w)).alias("baseline_mean"),
         (F.sqrt(var_num.cast("double")) / F.lit(w)).alias("baseline_std"),
+        F.col("s1"),
+        var_num.alias("var_num"),
     ).withColumn("z_score", (F.col("request_count") - F.col("baseline_mean")) / F.col("baseline_std"))
-    return out.where((F.col("baseline_std") > 0) & (F.abs("z_score") > F.lit(z_limit))).orderBy("minute")
+    # |z| > limit decided in exact integer arithmetic: (w*n - s1)^2 > limit^2 * (w*s2 - s1^2)
+    dev = F.lit(baseline_minutes) * F.col("request_count") - F.col("s1")
+    flagged = (F.col("var_num") > 0) & (
+        (dev * dev).cast("double") > F.lit(z_limit * z_limit) * F.col("var_num").cast("double")
+    )
+    return out.where(flagged).drop("s1", "var_num").orderBy("minute")
 
 
 TRAFFIC_ANOMALY_ZSCORE_SQL = """
@@ -558,13 +562,13 @@ f AS (SELECT grid.minute, coalesce(c.n, 0) AS n FROM grid LEFT JOIN c USING (min
 b AS (
   SELECT minute, n,
          avg(n) OVER w AS baseline_mean, stddev_pop(n) OVER w AS baseline_std,
-         count(*) OVER w AS k
+         sum(n) OVER w AS s1, sum(n * n) OVER w AS s2
   FROM f WINDOW w AS (ORDER BY minute ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
 SELECT minute, CAST(n AS BIGINT) AS request_count, baseline_mean, baseline_std,
        (n - baseline_mean) / baseline_std AS z_score
 FROM b
-WHERE minute >= TIMESTAMP '2026-03-01 01:00:00' AND baseline_std > 0
-  AND abs((n - baseline_mean) / baseline_std) > 3
+WHERE minute >= TIMESTAMP '2026-03-01 01:00:00' AND 60 * s2 - s1 * s1 > 0
+  AND (60 * n - s1) * (60 * n - s1) > 9 * (60 * s2 - s1 * s1)
 """
 
 
@@ -606,6 +610,6 @@ SELECT load_hour, n AS rows,
        max(CASE WHEN rk = (50 * n + 99) // 100 THEN delay END) AS p50_delay_s,
        max(CASE WHEN rk = (95 * n + 99) // 100 THEN delay END) AS p95_delay_s,
        max(delay) AS max_delay_s,
-       CAST(count_if(delay > 300) AS BIGINT) AS late_rows
+       CAST(count(*) FILTER (WHERE delay > 300) AS BIGINT) AS late_rows
 FROM r GROUP BY load_hour, n
 """
