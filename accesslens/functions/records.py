@@ -13,7 +13,7 @@ end in ``1`` too; text inside the line cannot end both arrays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.functions.columns import col
@@ -65,7 +65,11 @@ def _ends_with(wrapped: Column, sentinel: int) -> Column:
 
 
 def single_json_value(line: str | Column) -> Column:
-    """The parsed VARIANT when the line is exactly one JSON value, else NULL."""
+    """The parsed VARIANT when the line is exactly one JSON value, else NULL.
+
+    A single expression, convenient on small inputs; over tables prefer
+    :func:`with_record`, which computes each parse once per row.
+    """
     t = json_trim(line)
     w0 = _sentinel_parse(t, 0)
     size_two = F.size(F.try_variant_get(w0, "$", "array<variant>")) == F.lit(2)
@@ -74,6 +78,43 @@ def single_json_value(line: str | Column) -> Column:
     return F.when(ok, F.try_variant_get(w0, "$[0]", "variant"))
 
 
+def with_record(df: DataFrame, line: str = "line", out: str = "record") -> DataFrame:
+    """Add ``out``: the parsed VARIANT of ``line`` when it is exactly one JSON
+    value, else NULL.
+
+    The trim and each sentinel parse are separate projections, so every
+    parse runs once per row and the generated code stays small enough for
+    whole-stage code generation.
+    """
+    t, w0, w1 = "__rec_trim", "__rec_w0", "__rec_w1"
+    staged = (
+        df.withColumn(t, json_trim(line))
+        .withColumn(w0, _sentinel_parse(F.col(t), 0))
+        .withColumn(
+            w1,
+            F.when(F.instr(F.col(t), "]") > F.lit(0), _sentinel_parse(F.col(t), 1)),
+        )
+    )
+    size_two = F.size(F.try_variant_get(F.col(w0), "$", "array<variant>")) == F.lit(2)
+    closed = F.col(w1).isNull() & (F.instr(F.col(t), "]") == F.lit(0)) | _ends_with(F.col(w1), 1)
+    ok = F.coalesce(size_two & _ends_with(F.col(w0), 0) & closed, F.lit(False))
+    parsed = staged.withColumn(out, F.when(ok, F.try_variant_get(F.col(w0), "$[0]", "variant")))
+    return fenced(parsed.drop(t, w0, w1))
+
+
+def fenced(df: DataFrame) -> DataFrame:
+    """The same rows and columns, behind a one-row generator per row.
+
+    A later filter on a parsed or derived column would otherwise be pushed
+    below the projections that compute it, copying the whole parse-and-cast
+    expression into the scan's filter: every record would be parsed twice
+    and the generated code could outgrow the JVM's method limit.  A filter
+    cannot move below a generator whose output it reads, so each expensive
+    column is computed once.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def field(record: str | Column, key: str) -> Column:
     """The VARIANT under a top-level key; NULL when missing or not an object."""
     return F.try_variant_get(col(record), f"$.{key}", "variant")
@@ -104,20 +145,21 @@ def as_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def as_whole_number(value: Column) -> Column:
+def as_whole_number(value: Column, kind: Column | None = None) -> Column:
     """A JSON number or numeric text, rounded half away from zero, as BIGINT.
 
     NULL when the value is of another type, not numeric, or out of range.
     """
-    kind = json_type(value)
+    kind = json_type(value) if kind is None else kind
     rounded = F.try_variant_get(value, "$", "decimal(38,0)")
     return F.when(kind.isin("number", "string"), rounded.try_cast("bigint"))
 
 
-def as_event_time(value: Column) -> Column:
+def as_event_time(value: Column, kind: Column | None = None) -> Column:
     """ISO-8601 date-time text as a zoneless timestamp; any zone suffix is
     dropped.  NULL for other types and unusable text."""
-    text = F.when(json_type(value) == F.lit("string"), as_text(value))
+    kind = json_type(value) if kind is None else kind
+    text = F.when(kind == F.lit("string"), as_text(value))
     date = F.regexp_extract(text, TIMESTAMP_RE, 1)
     clock = F.regexp_extract(text, TIMESTAMP_RE, 2)
     return F.when(text.rlike(TIMESTAMP_RE), F.concat(date, F.lit(" "), clock).try_cast("timestamp_ntz"))

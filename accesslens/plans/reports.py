@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import clients, endpoints, sessions, traffic
-from accesslens.sources.tables import access_log
+from accesslens.operators import clients, endpoints, files, flatten, quality, sessions, traffic
+from accesslens.sources.tables import access_log, file_events, file_loads, log_lines
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,3 +193,82 @@ def navigation_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.checkout_funnel(_logs(spark, tables_dir))
+
+
+# ------------------------------------------------------- raw to clean
+
+
+def flatten_raw_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.flatten_loads(log_lines(spark, tables_dir), file_loads(spark, tables_dir))
+
+
+def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.rejected_records(log_lines(spark, tables_dir), file_loads(spark, tables_dir))
+
+
+def raw_clean_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.raw_clean_reconciliation(
+        log_lines(spark, tables_dir), file_loads(spark, tables_dir)
+    )
+
+
+def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.layer_counts(log_lines(spark, tables_dir), file_loads(spark, tables_dir))
+
+
+def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.load_history(log_lines(spark, tables_dir), file_loads(spark, tables_dir))
+
+
+# ------------------------------------------------- notifications and loads
+
+
+def file_arrival_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.file_arrival_rate(file_events(spark, tables_dir))
+
+
+def notification_to_load_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.notification_to_load_lag(file_events(spark, tables_dir), file_loads(spark, tables_dir))
+
+
+def reloaded_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.reloaded_files(file_loads(spark, tables_dir), log_lines(spark, tables_dir))
+
+
+def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.pending_files(file_events(spark, tables_dir), file_loads(spark, tables_dir))
+
+
+def duplicate_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.duplicate_notifications(file_events(spark, tables_dir))
+
+
+def duplicate_file_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.duplicate_file_content(log_lines(spark, tables_dir))
+
+
+def timestamp_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.timestamp_format_audit(log_lines(spark, tables_dir))
+
+
+def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.schema_drift_keys(log_lines(spark, tables_dir))
+
+
+# ------------------------------------------------------------ data quality
+
+
+def dedup_clean_by_log_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedup_clean_by_log_id(_logs(spark, tables_dir))
+
+
+def duplicate_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_log_ids(_logs(spark, tables_dir))
+
+
+def validate_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.validate_clean_rows(_logs(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_profile(_logs(spark, tables_dir))
