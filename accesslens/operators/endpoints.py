@@ -377,3 +377,38 @@ def latency_sketch_rollup(logs: DataFrame, hourly_path: str | None = None) -> tu
         .orderBy("day", F.col("family").asc_nulls_last())
     )
     return hourly, daily
+
+
+def dashboard_panels(logs: DataFrame, as_of: str = REPORT_AS_OF) -> DataFrame:
+    """The four dashboard panels as one long table.
+
+    ``panel`` is ``requests`` (earliest 60 minutes of traffic),
+    ``error_rate`` (earliest 60 minutes of error percentage),
+    ``top_endpoints`` (20 busiest endpoints of the trailing hour, value =
+    mean latency) or ``p95`` (approximate 95th-percentile latency per
+    endpoint in the trailing hour).  All four come from the one ``logs``
+    DataFrame, whose file listing is fixed when it is created, so they
+    describe the same version of the table.
+    """
+    from accesslens.operators.traffic import error_series, request_series
+
+    null_ts = F.lit(None).cast("timestamp_ntz")
+    null_str = F.lit(None).cast("string")
+    null_long = F.lit(None).cast("bigint")
+    requests = request_series(logs).select(
+        F.lit("requests").alias("panel"), "minute", null_str.alias("endpoint"),
+        "request_count", F.col("request_count").cast("double").alias("value"),
+    )
+    errors = error_series(logs).select(
+        F.lit("error_rate").alias("panel"), "minute", null_str.alias("endpoint"),
+        null_long.alias("request_count"), F.col("error_rate_pct").cast("double").alias("value"),
+    )
+    top = top_endpoints(logs, as_of).select(
+        F.lit("top_endpoints").alias("panel"), null_ts.alias("minute"), "endpoint",
+        "request_count", F.col("avg_response_time_ms").cast("double").alias("value"),
+    )
+    p95 = p95_response_time(logs, as_of).select(
+        F.lit("p95").alias("panel"), null_ts.alias("minute"), "endpoint",
+        "request_count", F.col("p95_response_time_ms").cast("double").alias("value"),
+    )
+    return requests.unionByName(errors).unionByName(top).unionByName(p95)

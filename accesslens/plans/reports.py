@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import clients, endpoints, files, flatten, quality, sessions, traffic
-from accesslens.sources.tables import access_log, file_events, file_loads, log_lines
+from accesslens.plans import views
+from accesslens.session import scratch_path
+from accesslens.sources import sinks
+from accesslens.sources.tables import access_log, file_events, file_loads, log_lines, table_path
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,3 +275,44 @@ def validate_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.null_profile(_logs(spark, tables_dir))
+
+
+# -------------------------------------------------- catalog and storage
+
+
+def register_analytics_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = scratch_path(spark, "catalog")
+    names = views.register_views(
+        spark,
+        table_path(tables_dir, "access_log"),
+        raw_location=f"{root}/raw",
+        analytics_location=f"{root}/analytics",
+    )
+    return views.view_row_counts(spark, names)
+
+
+def export_jsonl_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "export_jsonl")
+    sinks.export_jsonl(_logs(spark, tables_dir), out)
+    return sinks.read_jsonl_export(spark, out)
+
+
+def compact_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "compacted_clean")
+    sinks.compact(spark, table_path(tables_dir, "access_log"), out)
+    return spark.read.schema(access_log(spark, tables_dir).schema).parquet(out)
+
+
+def partition_clean_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = scratch_path(spark, "clean_by_date")
+    sinks.write_by_event_date(_logs(spark, tables_dir), out)
+    return sinks.read_by_event_date(spark, out)
+
+
+def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four dashboard panels from one listing of the clean table, stored
+    together as one table and read back."""
+    logs = _logs(spark, tables_dir)
+    out = scratch_path(spark, "dashboard_snapshot")
+    endpoints.dashboard_panels(logs).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
