@@ -121,3 +121,46 @@ def null_profile(logs: DataFrame) -> DataFrame:
         for c in CLEAN_COLUMNS
     ]
     return wide.select(F.inline(F.array(*rows)))
+
+
+DEDUP_CLEAN_BY_LOG_ID_SQL = """
+SELECT log_id, event_timestamp, ip_address, http_method, endpoint, status_code,
+       response_time_ms, user_agent, loaded_at
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY log_id
+           ORDER BY loaded_at, event_timestamp NULLS LAST, ip_address NULLS LAST,
+                    http_method NULLS LAST, endpoint NULLS LAST, status_code NULLS LAST,
+                    response_time_ms NULLS LAST, user_agent NULLS LAST) AS rn
+  FROM access_log WHERE log_id IS NOT NULL)
+WHERE rn = 1
+UNION ALL
+SELECT * FROM access_log WHERE log_id IS NULL
+"""
+
+DUPLICATE_LOG_IDS_SQL = """
+SELECT log_id, count(*) AS copies,
+       count(DISTINCT (event_timestamp, ip_address, http_method, endpoint, status_code,
+                       response_time_ms, user_agent)) AS variants,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM access_log
+WHERE log_id IS NOT NULL
+GROUP BY log_id
+HAVING count(*) > 1
+"""
+
+VALIDATE_CLEAN_ROWS_SQL = """
+SELECT log_id, loaded_at, failed FROM (
+  SELECT log_id, loaded_at, list_sort(list_filter([
+      CASE WHEN event_timestamp < TIMESTAMP '2000-01-01' THEN 'ancient_timestamp' END,
+      CASE WHEN response_time_ms < 0 OR response_time_ms > 300000 THEN 'bad_latency' END,
+      CASE WHEN http_method IS NOT NULL AND http_method NOT IN ('GET', 'POST', 'PUT', 'DELETE')
+           THEN 'bad_method' END,
+      CASE WHEN status_code IS NOT NULL AND (status_code < 100 OR status_code > 599)
+           THEN 'bad_status' END,
+      CASE WHEN event_timestamp > loaded_at + INTERVAL 1 HOUR THEN 'future_timestamp' END,
+      CASE WHEN log_id IS NULL THEN 'null_log_id' END,
+      CASE WHEN event_timestamp IS NULL THEN 'null_timestamp' END], lambda x: x IS NOT NULL)) AS failed
+  FROM access_log)
+WHERE len(failed) > 0
+"""
