@@ -26,7 +26,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from accesslens.functions.columns import endpoint_family, error_count, minute_of
 from accesslens.operators.sessions import chunk_sessions, session_rows, sessions_from_chunks
@@ -34,6 +41,17 @@ from accesslens.schema import CLEAN_SCHEMA
 from accesslens.session import use_utc
 
 _VERSION_SCHEMA = StructType([StructField("version", LongType())])
+_TYPES = {"TS": TimestampNTZType(), "BIGINT": LongType(), "STRING": StringType(), "BOOL": BooleanType()}
+
+
+def _schema(*fields: tuple[str, object]) -> StructType:
+    """A schema from (name, type) pairs; a type is a key of _TYPES or a schema."""
+    return StructType(
+        [StructField(n, _TYPES[t] if isinstance(t, str) else t) for n, t in fields]
+    )
+
+
+_VISITOR = _schema(("ip_address", "STRING"), ("ua_null", "BOOL"), ("ua", "STRING"))
 
 
 class MergeTable:
@@ -130,9 +148,12 @@ AVAILABLE_NOW = {"availableNow": True}
 
 # ------------------------------------------------------- minute rollup upsert
 
-MINUTE_ROLLUP_SCHEMA = StructType.fromDDL(
-    "minute TIMESTAMP_NTZ, request_count BIGINT, error_count BIGINT, "
-    "response_time_sum BIGINT, response_time_count BIGINT"
+MINUTE_ROLLUP_SCHEMA = _schema(
+    ("minute", "TS"),
+    ("request_count", "BIGINT"),
+    ("error_count", "BIGINT"),
+    ("response_time_sum", "BIGINT"),
+    ("response_time_count", "BIGINT"),
 )
 
 
@@ -165,7 +186,7 @@ def read_minute_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ error-rate alerts
 
-ALERT_SCHEMA = StructType.fromDDL("minute TIMESTAMP_NTZ, total_requests BIGINT, error_count BIGINT")
+ALERT_SCHEMA = _schema(("minute", "TS"), ("total_requests", "BIGINT"), ("error_count", "BIGINT"))
 
 
 def start_error_rate_alerts(
@@ -203,8 +224,8 @@ def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------- sliding family counts
 
-SLIDING_SCHEMA = StructType.fromDDL(
-    "window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, family STRING, request_count BIGINT"
+SLIDING_SCHEMA = _schema(
+    ("window_start", "TS"), ("window_end", "TS"), ("family", "STRING"), ("request_count", "BIGINT")
 )
 
 
@@ -276,14 +297,23 @@ def start_traffic_with_watermark(
 
 # ---------------------------------------------------------------- sessions
 
-CHUNK_SCHEMA = StructType.fromDDL(
-    "vkey STRUCT<ip_address: STRING, ua_null: BOOLEAN, ua: STRING>, minute TIMESTAMP_NTZ, "
-    "ip_address STRING, user_agent STRING, first_ts TIMESTAMP_NTZ, last_ts TIMESTAMP_NTZ, "
-    "requests BIGINT, error_count BIGINT"
+CHUNK_SCHEMA = _schema(
+    ("vkey", _VISITOR),
+    ("minute", "TS"),
+    ("ip_address", "STRING"),
+    ("user_agent", "STRING"),
+    ("first_ts", "TS"),
+    ("last_ts", "TS"),
+    ("requests", "BIGINT"),
+    ("error_count", "BIGINT"),
 )
-SESSION_SCHEMA = StructType.fromDDL(
-    "vkey STRUCT<ip_address: STRING, ua_null: BOOLEAN, ua: STRING>, ip_address STRING, "
-    "user_agent STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT"
+SESSION_SCHEMA = _schema(
+    ("vkey", _VISITOR),
+    ("ip_address", "STRING"),
+    ("user_agent", "STRING"),
+    ("session_start", "TS"),
+    ("session_end", "TS"),
+    ("requests", "BIGINT"),
 )
 
 
@@ -337,9 +367,12 @@ def read_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ pending file monitor
 
-FILE_STATE_SCHEMA = StructType.fromDDL(
-    "object_key STRING, first_created STRUCT<event_time: TIMESTAMP_NTZ, message_id: STRING, "
-    "size_bytes: BIGINT>, last_created TIMESTAMP_NTZ, removed_at TIMESTAMP_NTZ, loads BIGINT"
+FILE_STATE_SCHEMA = _schema(
+    ("object_key", "STRING"),
+    ("first_created", _schema(("event_time", "TS"), ("message_id", "STRING"), ("size_bytes", "BIGINT"))),
+    ("last_created", "TS"),
+    ("removed_at", "TS"),
+    ("loads", "BIGINT"),
 )
 
 
