@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from accesslens.operators import clients, endpoints, files, flatten, quality, sessions, traffic
+from accesslens.operators import clients, endpoints, files, flatten, models, quality, sessions, traffic
 from accesslens.plans import views
 from accesslens.session import scratch_path
 from accesslens.sources import sinks
@@ -316,3 +316,22 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "dashboard_snapshot")
     endpoints.dashboard_panels(logs).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+# ------------------------------------------------------------------ models
+
+
+def latency_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.latency_anomalies(_logs(spark, tables_dir))
+
+
+def endpoint_profile_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.endpoint_profiles(_logs(spark, tables_dir))
+
+
+def bot_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.bot_classifier(_logs(spark, tables_dir))
+
+
+def traffic_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.traffic_forecast(_logs(spark, tables_dir))
