@@ -153,3 +153,25 @@ def test_compaction_and_date_layout_keep_rows(spark, run_dir):
     ).count()
     one_day = back.where(F.col("event_date") == F.lit("2026-03-08").cast("date"))
     assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_live_layer_counts_history_and_backlog(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    paths = pipeline.PipelinePaths.under(run_dir, landing)
+    _land(landing, FILES)
+    pipeline.ingest_available(spark, paths)
+    raw = pipeline.read_raw(spark, paths.raw)
+    counts = pipeline.layer_counts_of(raw, spark.createDataFrame([], CLEAN_SCHEMA)).first()
+    assert (counts.raw_rows, counts.clean_rows) == (5, 0)
+    pipeline.flatten_available(spark, paths)
+    clean = spark.read.schema(CLEAN_SCHEMA).parquet(paths.clean)
+    assert tuple(pipeline.layer_counts_of(raw, clean).first()) == (5, 3)
+    rejected = spark.read.parquet(paths.rejected)
+    history = {
+        r.source_file: (r.row_count, r.error_count)
+        for r in pipeline.load_history_of(raw, rejected, "2000-01-01 00:00:00").collect()
+    }
+    assert history == {"raw/logs_a.json": (3, 1), "raw/logs_b.json": (2, 1)}
+    _land(landing, LATE)
+    backlog = {r.source_file for r in pipeline.ingest_backlog(spark, landing, raw).collect()}
+    assert backlog == {"raw/only_blank.json", "raw/logs_c.json"}
