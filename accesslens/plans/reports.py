@@ -209,6 +209,12 @@ def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.rejected_records(log_lines(spark, tables_dir), file_loads(spark, tables_dir))
 
 
+def rejected_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return flatten.rejected_reason_breakdown(
+        log_lines(spark, tables_dir), file_loads(spark, tables_dir)
+    )
+
+
 def raw_clean_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.raw_clean_reconciliation(
         log_lines(spark, tables_dir), file_loads(spark, tables_dir)

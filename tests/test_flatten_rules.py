@@ -124,3 +124,13 @@ def test_load_history_window_has_no_upper_bound(spark):
     assert set(got) == {2, 3}
     bad = sum(1 for _, r in LINES if r in ("unparsable", "bad_value"))
     assert got[2].error_count == bad
+
+
+def test_rejected_reason_breakdown_sums_to_rejected_records(spark):
+    lines, loads = _frames(spark)
+    got = {r.reason: r for r in flatten.rejected_reason_breakdown(lines, loads).collect()}
+    rejected = [r for _, r in LINES if r in ("unparsable", "bad_value")]
+    assert {k: v.records for k, v in got.items()} == {
+        k: rejected.count(k) for k in set(rejected)
+    }
+    assert all(v.files == 1 and v.load_hour == T for v in got.values())
