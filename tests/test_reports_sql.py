@@ -67,3 +67,20 @@ def test_report_matches_sql_on_odd_rows(spark, data_dir, name):
     odd = os.path.join(data_dir, "odd")
     got = getattr(reports, name)(spark, odd).collect()
     assert_same(got, duckdb_rows(odd, CASES[name]), name)
+
+
+def test_sql_views_equal_dataframe_jobs(spark, data_dir, run_dir):
+    from accesslens.plans import views
+    from accesslens.sources.tables import table_path
+
+    tables = os.path.join(data_dir, "sf0.01")
+    views.register_views(
+        spark,
+        table_path(tables, "access_log"),
+        raw_location=f"{run_dir}/raw_db",
+        analytics_location=f"{run_dir}/analytics_db",
+    )
+    for name in views.VIEW_NAMES:
+        got = spark.sql(f"SELECT * FROM analytics.{name}").collect()
+        want = getattr(reports, name)(spark, tables).collect()
+        assert [tuple(r) for r in got] == [tuple(r) for r in want], name
