@@ -3,7 +3,9 @@
 All rows and files here are made up for the tests.
 """
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 import time
@@ -153,7 +155,10 @@ def test_any_split_into_files_gives_the_same_clean_rows(spark, lines, cuts):
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_plans_push_filters_use_top_k_and_stay_in_the_jvm(spark, run_dir):

@@ -3,7 +3,9 @@
 Every file and record here is made up for the tests.
 """
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -152,7 +154,10 @@ def test_compaction_and_date_layout_keep_rows(spark, run_dir):
         F.col("event_timestamp").isNull()
     ).count()
     one_day = back.where(F.col("event_date") == F.lit("2026-03-08").cast("date"))
-    assert "PartitionFilters: [isnotnull(event_date" in one_day._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        one_day.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in out.getvalue()
 
 
 def test_live_layer_counts_history_and_backlog(spark, run_dir):
