@@ -29,9 +29,16 @@ REPORT_AS_OF = "2026-03-08 00:00:00"
 
 
 def since(logs: DataFrame, as_of: str, lookback: str) -> DataFrame:
-    """Rows with ``event_timestamp >= as_of - lookback``; no upper bound."""
+    """Rows with ``event_timestamp >= as_of - lookback``; no upper bound.
+
+    On a table partitioned by ``event_date`` the same bound is also stated
+    on the date, so only the days that can hold such rows are read.
+    """
     lower = ts_literal(as_of) - F.expr(f"INTERVAL {lookback}")
-    return logs.where(F.col("event_timestamp") >= lower)
+    out = logs.where(F.col("event_timestamp") >= lower)
+    if "event_date" in logs.columns:
+        out = out.where(F.col("event_date") >= lower.cast("date"))
+    return out
 
 
 def top_endpoints(

@@ -190,3 +190,21 @@ def test_scale_settings_bound_partitions_by_input():
     assert small["spark.sql.shuffle.partitions"] == "200"
     assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_clean_table_is_partitioned_by_date_and_last_hour_prunes(spark, run_dir):
+    from accesslens.operators import endpoints
+
+    landing = os.path.join(run_dir, "landing")
+    paths = pipeline.PipelinePaths.under(run_dir, landing)
+    _land(landing, {**FILES, **LATE})
+    pipeline.ingest_available(spark, paths)
+    pipeline.flatten_available(spark, paths)
+    assert any(d.startswith("event_date=") for d in os.listdir(paths.clean))
+    clean = pipeline.read_clean(spark, paths.clean)
+    top = endpoints.top_endpoints(clean, as_of="2026-03-08 10:30:00")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        top.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in out.getvalue()
+    assert {r.endpoint for r in top.collect()} == {"/p/0", "/p/1", "/p/2"}
