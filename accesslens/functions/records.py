@@ -78,21 +78,6 @@ def single_json_value(line: str | Column) -> Column:
     return F.when(ok, F.try_variant_get(w0, "$[0]", "variant"))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores when its scan yields fewer tasks.
-
-    Parsing is CPU-bound; a table stored as one small file is scanned by one
-    task.  Large inputs already split into more tasks than there are cores
-    and pass through unchanged, as do streaming inputs.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def with_record(df: DataFrame, line: str = "line", out: str = "record") -> DataFrame:
     """Add ``out``: the parsed VARIANT of ``line`` when it is exactly one JSON
     value, else NULL.
