@@ -28,7 +28,7 @@ def _source(clean_path: str) -> str:
     return "parquet.`" + clean_path.replace("`", "``") + "`"
 
 
-def view_sql(name: str, clean_path: str, as_of: str) -> str:
+def view_sql(name: str, clean_path: str, as_of: str, by_date: bool = False) -> str:
     """The SELECT text of one report view over the clean table at ``clean_path``.
 
     NULL minutes sort first in newest-first order; endpoint ties break by
@@ -37,6 +37,10 @@ def view_sql(name: str, clean_path: str, as_of: str) -> str:
     """
     src = _source(clean_path)
     since = f"TIMESTAMP_NTZ '{as_of}' - INTERVAL 1 HOUR"
+    window = f"event_timestamp >= {since}"
+    if by_date:
+        # the same bound on the partition column prunes whole days
+        window += f" AND event_date >= CAST({since} AS DATE)"
     if name == "traffic_per_minute":
         return f"""
 SELECT CAST(date_trunc('MINUTE', event_timestamp) AS TIMESTAMP_NTZ) AS minute,
@@ -59,7 +63,7 @@ ORDER BY 1 DESC NULLS FIRST"""
         return f"""
 SELECT endpoint, count(*) AS request_count, avg(response_time_ms) AS avg_response_time_ms
 FROM {src}
-WHERE event_timestamp >= {since}
+WHERE {window}
 GROUP BY endpoint
 ORDER BY request_count DESC, endpoint ASC NULLS LAST
 LIMIT 20"""
@@ -69,7 +73,7 @@ SELECT endpoint,
        CAST(percentile_approx(response_time_ms, 0.95, 10000) AS DOUBLE) AS p95_response_time_ms,
        count(*) AS request_count
 FROM {src}
-WHERE event_timestamp >= {since}
+WHERE {window}
 GROUP BY endpoint
 ORDER BY p95_response_time_ms DESC NULLS FIRST, endpoint ASC NULLS LAST"""
     raise KeyError(name)
@@ -81,10 +85,12 @@ def register_views(
     as_of: str = "2026-03-08 00:00:00",
     raw_location: str | None = None,
     analytics_location: str | None = None,
+    by_date: bool = False,
 ) -> list[str]:
     """Create the raw and analytics schemas and (re)define the four views.
 
-    Re-running replaces the view definitions and keeps all data.  Returns
+    Re-running replaces the view definitions and keeps all data.  Set
+    ``by_date`` for a clean table partitioned by ``event_date``.  Returns
     the qualified view names.
     """
     use_utc(spark)
@@ -94,7 +100,7 @@ def register_views(
     names = []
     for name in VIEW_NAMES:
         qualified = f"{ANALYTICS_SCHEMA_NAME}.{name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {view_sql(name, clean_path, as_of)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {view_sql(name, clean_path, as_of, by_date)}")
         names.append(qualified)
     return names
 

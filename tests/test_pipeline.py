@@ -208,3 +208,25 @@ def test_clean_table_is_partitioned_by_date_and_last_hour_prunes(spark, run_dir)
         top.explain()
     assert "PartitionFilters: [isnotnull(event_date" in out.getvalue()
     assert {r.endpoint for r in top.collect()} == {"/p/0", "/p/1", "/p/2"}
+
+
+def test_last_hour_views_prune_a_date_partitioned_table(spark, run_dir):
+    clean_path = os.path.join(run_dir, "clean_by_date")
+    sinks.write_by_event_date(_clean_frame(spark), clean_path)
+    views.register_views(
+        spark, clean_path, as_of="2026-03-08 00:00:00", by_date=True,
+        raw_location=f"{run_dir}/raw_db", analytics_location=f"{run_dir}/an_db",
+    )
+    df = spark.sql("SELECT * FROM analytics.top_endpoints_last_hour")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    assert "PartitionFilters: [isnotnull(event_date" in out.getvalue()
+    want = [tuple(r) for r in endpoints_top(spark, clean_path)]
+    assert [tuple(r) for r in df.collect()] == want
+
+
+def endpoints_top(spark, path):
+    from accesslens.operators import endpoints
+
+    return endpoints.top_endpoints(sinks.read_by_event_date(spark, path)).collect()
