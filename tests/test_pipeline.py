@@ -230,3 +230,12 @@ def endpoints_top(spark, path):
     from accesslens.operators import endpoints
 
     return endpoints.top_endpoints(sinks.read_by_event_date(spark, path)).collect()
+
+
+def test_command_line_lists_every_report():
+    from accesslens.__main__ import report_names
+    from accesslens.plans import reports
+
+    names = report_names()
+    assert "error_rate_per_minute" in names and "flatten_raw_to_clean" in names
+    assert all(callable(getattr(reports, n)) for n in names)
