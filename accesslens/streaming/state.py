@@ -6,8 +6,8 @@ rows may land hours after their event, so an old minute must still change.
 
 Merge tables
 ------------
-A :class:`MergeTable` is a folder of versions, ``v=<batch id>``, plus a
-small version log.  Each micro-batch of ``foreachBatch`` reads the last
+A :class:`MergeTable` is a folder of versions, ``v=<batch id>-<attempt>``,
+plus a small version log.  Each micro-batch of ``foreachBatch`` reads the last
 version committed *before* its batch id, merges its own rows into it and
 writes the result as the version of its batch id, then logs the version.  A
 batch that is replayed after a failure therefore rebuilds the same version
@@ -20,6 +20,7 @@ aggregates of the stateful operators, checkpointed with the query.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -40,7 +41,13 @@ from accesslens.operators.sessions import chunk_sessions, session_rows, sessions
 from accesslens.schema import CLEAN_SCHEMA
 from accesslens.session import use_utc
 
-_VERSION_SCHEMA = StructType([StructField("version", LongType())])
+_VERSION_SCHEMA = StructType(
+    [
+        StructField("version", LongType()),
+        StructField("committed_at", TimestampNTZType()),
+        StructField("folder", StringType()),
+    ]
+)
 _TYPES = {"TS": TimestampNTZType(), "BIGINT": LongType(), "STRING": StringType(), "BOOL": BooleanType()}
 
 
@@ -55,7 +62,13 @@ _VISITOR = _schema(("ip_address", "STRING"), ("ua_null", "BOOL"), ("ua", "STRING
 
 
 class MergeTable:
-    """A versioned table rewritten once per micro-batch."""
+    """A versioned table rewritten once per micro-batch.
+
+    Every attempt at a version writes a new, uniquely named folder and then
+    logs it; nothing is overwritten or deleted.  Readers take the latest
+    logged attempt of the highest version, so a replayed batch supersedes
+    its earlier attempt.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -65,10 +78,7 @@ class MergeTable:
     def _log(self) -> str:
         return f"{self.path}/_versions"
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
-    def latest_version(self, before: int | None = None) -> int | None:
+    def _latest(self, before: int | None = None):
         try:
             log = self.spark.read.schema(_VERSION_SCHEMA).json(self._log())
         except AnalysisException as err:
@@ -77,21 +87,27 @@ class MergeTable:
             raise
         if before is not None:
             log = log.where(F.col("version") < F.lit(before))
-        return log.agg(F.max("version")).first()[0]
+        return log.agg(F.max(F.struct("version", "committed_at", "folder")).alias("v")).first()["v"]
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        latest = self._latest(before)
+        return None if latest is None else latest["version"]
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest committed version (or the last one before a batch id);
         an empty table when none exists."""
-        version = self.latest_version(before)
-        if version is None:
+        latest = self._latest(before)
+        if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_dir(version))
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{latest['folder']}")
 
     def commit(self, df: DataFrame, version: int) -> None:
-        df.select(*self.schema.names).write.mode("overwrite").parquet(self._version_dir(version))
-        self.spark.createDataFrame([(version,)], _VERSION_SCHEMA).coalesce(1).write.mode(
-            "append"
-        ).json(self._log())
+        folder = f"v={version:012d}-{uuid.uuid4().hex}"
+        df.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.path}/{folder}")
+        entry = self.spark.createDataFrame([(version, folder)], "version BIGINT, folder STRING")
+        entry.select(
+            "version", F.current_timestamp().cast("timestamp_ntz").alias("committed_at"), "folder"
+        ).coalesce(1).write.mode("append").json(self._log())
 
     def merge_sums(self, partial: DataFrame, version: int, keys: list[str], combine: dict[str, Callable]) -> None:
         """Insert new keys and combine existing ones (NULL is a key)."""
