@@ -402,8 +402,8 @@ def start_pending_file_monitor(
 ) -> StreamingQuery:
     """Per-file notification and load facts kept from two streams.
 
-    Redelivered notifications are dropped by ``message_id`` (streaming
-    deduplication in the state store); the surviving facts of both streams
+    Redelivered notifications are dropped by ``message_id`` within each
+    micro-batch; the surviving facts of both streams
     are merged per object key, so the pending set is a filter over one row
     per file.
     """
@@ -411,8 +411,14 @@ def start_pending_file_monitor(
 
     null_ts = F.lit(None).cast("timestamp_ntz")
     created = F.col("event_name").startswith(CREATED_PREFIX)
-    ev = events.where(F.col("object_key").isNotNull()).dropDuplicates(["message_id"]).select(
+    # Redelivered messages are dropped by id inside each micro-batch, which
+    # needs no state.  A redelivery that lands in a later batch cannot change
+    # the merged facts either: they are minima, maxima and load counts, and
+    # notifications add no loads.  So no event is ever dropped for lateness.
+    deduped = events.where(F.col("object_key").isNotNull())
+    ev = deduped.select(
         "object_key",
+        "message_id",
         F.when(created, F.struct("event_time", "message_id", "size_bytes")).alias("first_created"),
         F.when(created, F.col("event_time")).alias("last_created"),
         F.when(F.col("event_name").startswith(REMOVED_PREFIX), F.col("event_time")).alias("removed_at"),
@@ -420,6 +426,7 @@ def start_pending_file_monitor(
     )
     ld = loads.select(
         "object_key",
+        F.lit(None).cast("string").alias("message_id"),
         F.lit(None).cast(FILE_STATE_SCHEMA["first_created"].dataType).alias("first_created"),
         null_ts.alias("last_created"),
         null_ts.alias("removed_at"),
@@ -434,6 +441,8 @@ def start_pending_file_monitor(
     }
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        notices = batch.where(F.col("message_id").isNotNull()).dropDuplicates(["message_id"])
+        batch = notices.unionByName(batch.where(F.col("message_id").isNull()))
         partial = batch.groupBy("object_key").agg(*[fn(F.col(c)).alias(c) for c, fn in combine.items()])
         table.merge_sums(partial, batch_id, ["object_key"], combine)
 
