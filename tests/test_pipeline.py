@@ -257,3 +257,14 @@ def test_merge_table_replay_does_not_double_count(spark, run_dir):
     assert table.latest_version() == 1
     folders = [d for d in os.listdir(os.path.join(run_dir, "rollup")) if d.startswith("v=")]
     assert len(folders) == 3  # every attempt kept; nothing overwritten
+
+
+def test_catch_up_batches_are_bounded_by_files_per_trigger(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    paths = pipeline.PipelinePaths.under(run_dir, landing)
+    _land(landing, {f"raw/logs_{i}.json": [_rec(i)] for i in range(3)})
+    q = pipeline.start_ingest(spark, paths, pipeline.AVAILABLE_NOW, max_files_per_trigger=1)
+    pipeline.run_until_idle(q)
+    raw = pipeline.read_raw(spark, paths.raw)
+    assert raw.count() == 3
+    assert raw.select("loaded_at").distinct().count() == 3  # one micro-batch per file
