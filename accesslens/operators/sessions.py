@@ -48,7 +48,7 @@ def session_rows(logs: DataFrame) -> DataFrame:
 def chunk_sessions(chunks: DataFrame, gap: str = GAP) -> DataFrame:
     """Assign each (visitor, minute) chunk to its session.
 
-    ``chunks`` needs vkey, ip_address, user_agent, minute, first_ts and
+    ``chunks`` needs vkey, minute, first_ts and
     last_ts.  A chunk opens a new session when it starts more than ``gap``
     after the previous chunk of the same visitor ended; exactly ``gap``
     continues the session.  Adds ``session_start``.
@@ -64,9 +64,9 @@ def chunk_sessions(chunks: DataFrame, gap: str = GAP) -> DataFrame:
 
 def session_chunks(rows: DataFrame, gap: str = GAP) -> DataFrame:
     """(visitor, minute) chunks of ``session_rows`` with their session."""
+    # Only fixed-width aggregates, so Spark plans a hash aggregate; the
+    # visitor's address and agent are read back from its key.
     chunks = rows.groupBy("vkey", "minute").agg(
-        F.first("ip_address").alias("ip_address"),
-        F.first("user_agent").alias("user_agent"),
         F.min("event_timestamp").alias("first_ts"),
         F.max("event_timestamp").alias("last_ts"),
         F.count(F.lit(1)).alias("requests"),
@@ -78,11 +78,17 @@ def session_chunks(rows: DataFrame, gap: str = GAP) -> DataFrame:
 def sessions_from_chunks(chunks: DataFrame) -> DataFrame:
     """One row per session from session-labelled chunks."""
     return chunks.groupBy("vkey", "session_start").agg(
-        F.first("ip_address").alias("ip_address"),
-        F.first("user_agent").alias("user_agent"),
         F.max("last_ts").alias("session_end"),
         F.sum("requests").alias("requests"),
         F.sum("error_count").alias("error_count"),
+    ).select(
+        "vkey",
+        F.col("vkey.ip_address").alias("ip_address"),
+        F.when(~F.col("vkey.ua_null"), F.col("vkey.ua")).alias("user_agent"),
+        "session_start",
+        "session_end",
+        "requests",
+        "error_count",
     )
 
 
