@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import bpe, mixing, near_duplicates, quality, token_counts
+from accesslens.llm import bpe, language, main_text, mixing, near_duplicates, personal_data, quality, token_counts
 from accesslens.llm.storage import read_corpus
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -33,6 +33,36 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_corpus(spark, tables_dir, "documents"), shingle_words=2)
 
 
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    texts = main_text.extract_main_text(read_corpus(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _span_list(spans: str) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    found = personal_data.find_personal_data(read_corpus(spark, tables_dir, "documents"))
+    counts = [
+        F.size(F.filter("rule_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in personal_data.KINDS
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(_span_list("rule_spans"), 256).alias("base_sha256"), _span_list("spans").alias("spans")
+    )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a fifth of them is held out from learning."""
+    docs = read_corpus(spark, tables_dir, "documents")
+    held_out = F.coalesce(language.fold(F.col("doc_id")) == 0, F.lit(False))
+    models = language.learn_languages(docs.where(language.fold(F.col("doc_id")) != 0))
+    return language.identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix by source weights takes from every document."""
     return mixing.mixture_counts(read_corpus(spark, tables_dir, "documents")).select(
