@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.llm import bpe, language, main_text, mixing, near_duplicates, personal_data, quality, token_counts
+from accesslens.llm import (
+    bpe,
+    embeddings,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    passages,
+    personal_data,
+    quality,
+    token_counts,
+)
 from accesslens.llm.storage import read_corpus
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -89,6 +100,23 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and component of near copies for every embedding."""
+    return embeddings.near_duplicate_vectors(read_corpus(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that repeat."""
+    left = passages.remove_repeated_passages(read_corpus(spark, tables_dir, "documents"))
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds the context length."""
     counts = token_counts.count_tokens(read_corpus(spark, tables_dir, "documents"), tokenizer_file(PIECE_TOKENIZER))

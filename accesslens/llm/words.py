@@ -33,16 +33,25 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
+def prefix_sums(raw: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`run_hashes` takes the hash of any run of bytes."""
+    up, _ = _powers(1 << max(21, len(raw).bit_length()))
+    return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * up[: len(raw)], dtype=np.uint64)))
+
+
+def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    _, down = _powers(1 << max(21, (len(sums) - 1).bit_length()))
+    return mixed((sums[end] - sums[start]) * down[start])
+
+
 def word_hashes(texts: list[str]) -> list[np.ndarray]:
     """The hashes of each text's words, in order."""
     raw = [t.encode() for t in texts]
     joined = np.frombuffer(b"\n".join(raw).lower() + b"\n", np.uint8)
-    up, down = _powers(1 << max(21, len(joined).bit_length()))
     inside = np.concatenate(([False], _IS_WORD[joined]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     start, end = edges[::2], edges[1::2]
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[joined] * up[: len(joined)], dtype=np.uint64)))
-    hashes = mixed((sums[end] - sums[start]) * down[start])
+    hashes = run_hashes(prefix_sums(joined), start, end)
     ends = np.cumsum([len(r) + 1 for r in raw])
     return np.split(hashes, np.searchsorted(start, ends[:-1]))
 
