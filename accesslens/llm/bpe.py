@@ -178,7 +178,9 @@ class ChunkEncoder:
         return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(text))
 
 
-_encoder = lru_cache(maxsize=1)(ChunkEncoder)
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> ChunkEncoder:
+    return ChunkEncoder(definition)
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
