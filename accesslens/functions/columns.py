@@ -149,7 +149,7 @@ def agent_family(user_agent: str | Column = "user_agent") -> Column:
         outside = F.regexp_replace(outside, r"\([^()]*\)", " ")
     outside = F.regexp_replace(outside, r"\([^)]*$", " ")
     tokens = F.filter(F.split(outside, " "), lambda t: t.rlike(r"^[^/]+/.+"))
-    last = F.element_at(tokens, -1)
+    last = F.try_element_at(tokens, F.lit(-1))
     trimmed = F.trim(ua)
     family = F.when(F.size(tokens) > 0, F.substring_index(last, "/", 1)).otherwise(trimmed)
     none = ua.isNull() | (trimmed == F.lit("")) | (trimmed == F.lit("-"))
@@ -176,17 +176,17 @@ def ip_subnet(ip: str | Column = "ip_address") -> Column:
 
     halves = F.split(t, "::", -1)
     n_halves = F.size(halves)
-    left = F.when(F.element_at(halves, 1) == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(F.element_at(halves, 1), ":", -1)
+    left = F.when(F.try_element_at(halves, F.lit(1)) == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(F.try_element_at(halves, F.lit(1)), ":", -1)
     )
-    right_text = F.when(n_halves == 2, F.element_at(halves, 2))
+    right_text = F.when(n_halves == 2, F.try_element_at(halves, F.lit(2)))
     right = F.when(
         right_text.isNull() | (right_text == F.lit("")), F.array().cast("array<string>")
     ).otherwise(F.split(right_text, ":", -1))
 
     def group_count(arr: Column) -> Column:
         # A trailing dotted IPv4 part stands for two 16-bit groups.
-        tail_v4 = F.coalesce(F.element_at(arr, -1).rlike(_IPV4), F.lit(False))
+        tail_v4 = F.coalesce(F.try_element_at(arr, F.lit(-1)).rlike(_IPV4), F.lit(False))
         return F.size(arr) + F.when(tail_v4, 1).otherwise(0)
 
     def groups_ok(arr: Column, may_end_v4: Column) -> Column:

@@ -533,7 +533,8 @@ def traffic_anomaly_zscore(
             F.coalesce("s2", F.lit(0)).alias("s2"),
         )
     )
-    var_num = F.lit(baseline_minutes) * F.col("s2") - F.col("s1") * F.col("s1")
+    wide = lambda name: F.col(name).cast("decimal(19,0)")  # squares of busy hours exceed a long
+    var_num = F.lit(baseline_minutes) * wide("s2") - wide("s1") * wide("s1")
     out = joined.select(
         minute_from_index("m").alias("minute"),
         F.col("request_count").cast("long").alias("request_count"),
@@ -543,7 +544,7 @@ def traffic_anomaly_zscore(
         var_num.alias("var_num"),
     ).withColumn("z_score", (F.col("request_count") - F.col("baseline_mean")) / F.col("baseline_std"))
     # |z| > limit decided in exact integer arithmetic: (w*n - s1)^2 > limit^2 * (w*s2 - s1^2)
-    dev = F.lit(baseline_minutes) * F.col("request_count") - F.col("s1")
+    dev = (F.lit(baseline_minutes) * F.col("request_count") - F.col("s1")).cast("decimal(19,0)")
     flagged = (F.col("var_num") > 0) & (
         (dev * dev).cast("double") > F.lit(z_limit * z_limit) * F.col("var_num").cast("double")
     )

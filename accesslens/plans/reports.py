@@ -16,7 +16,7 @@ from accesslens.operators import clients, endpoints, files, flatten, models, qua
 from accesslens.plans import views
 from accesslens.session import scratch_path
 from accesslens.sources import sinks
-from accesslens.sources.tables import access_log, file_events, file_loads, log_lines, table_path
+from accesslens.sources.tables import access_log, file_events, file_loads, lines_by_file, log_lines, table_path
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,31 +202,31 @@ def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_raw_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.flatten_loads(log_lines(spark, tables_dir, spread=True), file_loads(spark, tables_dir))
+    return flatten.flatten_loads(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.rejected_records(log_lines(spark, tables_dir, spread=True), file_loads(spark, tables_dir))
+    return flatten.rejected_records(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
 
 
 def rejected_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.rejected_reason_breakdown(
-        log_lines(spark, tables_dir, spread=True), file_loads(spark, tables_dir)
+        lines_by_file(spark, tables_dir), file_loads(spark, tables_dir)
     )
 
 
 def raw_clean_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.raw_clean_reconciliation(
-        log_lines(spark, tables_dir, spread=True), file_loads(spark, tables_dir)
+        lines_by_file(spark, tables_dir), file_loads(spark, tables_dir)
     )
 
 
 def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.layer_counts(log_lines(spark, tables_dir, spread=True), file_loads(spark, tables_dir))
+    return flatten.layer_counts(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
 
 
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.load_history(log_lines(spark, tables_dir, spread=True), file_loads(spark, tables_dir))
+    return flatten.load_history(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
 
 
 # ------------------------------------------------- notifications and loads
@@ -257,11 +257,11 @@ def duplicate_file_content(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def timestamp_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.timestamp_format_audit(log_lines(spark, tables_dir, spread=True))
+    return files.timestamp_format_audit(log_lines(spark, tables_dir))
 
 
 def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return files.schema_drift_keys(log_lines(spark, tables_dir, spread=True))
+    return files.schema_drift_keys(log_lines(spark, tables_dir))
 
 
 # ------------------------------------------------------------ data quality

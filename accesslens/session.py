@@ -49,33 +49,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/accesslens/{name}-{uuid.uuid4().hex}"
-
-
-def scale_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
-    """Session settings for a run over ``input_bytes`` of input.
-
-    Adaptive execution stays on, so Spark coalesces small shuffle partitions
-    and splits skewed join partitions at run time; the shuffle partition
-    count is an upper bound sized so each partition holds about
-    ``target_partition_bytes`` of input before coalescing.  Broadcast joins
-    stay behind Spark's size check (``autoBroadcastJoinThreshold``), so a
-    side is broadcast only when its measured size is small.
-    """
-    partitions = max(200, -(-input_bytes // target_partition_bytes))
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(256 << 20),
-        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
-        "spark.sql.session.timeZone": UTC,
-    }
-
-
-def apply_scale_settings(spark: SparkSession, input_bytes: int) -> SparkSession:
-    """Set :func:`scale_settings` on a running session."""
-    for key, value in scale_settings(input_bytes).items():
-        spark.conf.set(key, value)
-    return spark

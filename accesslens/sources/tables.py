@@ -22,29 +22,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scanned table over all cores when the scan yields fewer tasks.
+def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "access_log")
 
-    Parsing landed lines is CPU-bound, and a table stored as one small file
-    is scanned by one task.  Large tables already split into more tasks than
-    there are cores and pass through unchanged.  Meant for plain scans:
-    counting the partitions of a plan with shuffles would run them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
 
+def log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "log_lines")
 
-def access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_log")
 
+def lines_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines dealt out by their file.
 
-def log_lines(spark: SparkSession, tables_dir: str, spread: bool = False) -> DataFrame:
-    """Landed lines; with ``spread`` a small stored table is spread over all
-    cores before the CPU-bound parse."""
-    lines = read_table(spark, tables_dir, "log_lines")
-    return spread_small_input(lines) if spread else lines
+    Jobs that join lines with their loads need this shuffle anyway; taking it
+    first also spreads the parsing that stands before the join.
+    """
+    return log_lines(spark, tables_dir).repartition("object_key")
 
 
 def file_events(spark: SparkSession, tables_dir: str) -> DataFrame:

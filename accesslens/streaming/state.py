@@ -40,6 +40,7 @@ from accesslens.functions.columns import endpoint_family, error_count, minute_of
 from accesslens.operators.sessions import chunk_sessions, session_rows, sessions_from_chunks
 from accesslens.schema import CLEAN_SCHEMA
 from accesslens.session import use_utc
+from accesslens.streaming.pipeline import MAX_FILE_AGE
 
 _VERSION_SCHEMA = StructType(
     [
@@ -136,20 +137,12 @@ class MergeTable:
 def clean_stream(spark: SparkSession, clean_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean table as an append-only stream."""
     use_utc(spark)
-    reader = spark.readStream.schema(CLEAN_SCHEMA)
+    reader = spark.readStream.schema(CLEAN_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(clean_dir)
 
 
-def _run(query: StreamingQuery, timeout_s: int = 900) -> None:
-    if not query.awaitTermination(timeout_s):
-        query.stop()
-        raise TimeoutError(f"streaming query {query.id} did not finish in {timeout_s}s")
-    if query.exception() is not None:
-        raise query.exception()
-
-
 def _foreach(df: DataFrame, fn, checkpoint: str, trigger: dict, output_mode: str = "append") -> StreamingQuery:
     return (
         df.writeStream.outputMode(output_mode)
@@ -283,6 +276,9 @@ def read_sliding_family_counts(spark: SparkSession, table_dir: str) -> DataFrame
 # ----------------------------------------------- traffic with a watermark
 
 
+CLOCK_SKEW = "5 minutes"
+
+
 def start_traffic_with_watermark(
     source: DataFrame, out_dir: str, checkpoint: str, lateness: str = "10 minutes", trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
@@ -292,10 +288,15 @@ def start_traffic_with_watermark(
     require; the session is UTC) lets Spark drop state of minutes that can
     no longer change and emit each finished minute once, in append mode.
     Rows later than the limit are dropped by design.
+
+    A request cannot happen after it was loaded.  Rows whose event time lies
+    more than ``CLOCK_SKEW`` after their load time come from a wrong clock; they
+    are left out, because one of them would move the watermark ahead and drop
+    the normal rows that follow.
     """
     ts = F.col("event_timestamp").cast("timestamp")
     per_minute = (
-        source.where(F.col("event_timestamp").isNotNull())
+        source.where(F.col("event_timestamp") <= F.col("loaded_at") + F.expr(f"INTERVAL {CLOCK_SKEW}"))
         .withColumn("event_time", ts)
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 minute").alias("w"))

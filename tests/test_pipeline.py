@@ -182,16 +182,6 @@ def test_live_layer_counts_history_and_backlog(spark, run_dir):
     assert backlog == {"raw/only_blank.json", "raw/logs_c.json"}
 
 
-def test_scale_settings_bound_partitions_by_input():
-    from accesslens.session import scale_settings
-
-    small = scale_settings(1 << 30)
-    big = scale_settings(100 << 40)
-    assert small["spark.sql.shuffle.partitions"] == "200"
-    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
-    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
-
-
 def test_clean_table_is_partitioned_by_date_and_last_hour_prunes(spark, run_dir):
     from accesslens.operators import endpoints
 
