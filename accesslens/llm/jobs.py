@@ -57,8 +57,9 @@ def _span_list(spans: str) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = personal_data.find_personal_data(read_corpus(spark, tables_dir, "documents"))
+    kinds = F.transform("rule_spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("rule_spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
         for kind in personal_data.KINDS
     ]
     return found.select(
