@@ -54,6 +54,11 @@ def ts_literal(value: str | datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
+def moment(as_of: str | None) -> Column:
+    """``as_of`` as a zoneless UTC time; None means now."""
+    return F.current_timestamp().cast("timestamp_ntz") if as_of is None else ts_literal(as_of)
+
+
 def floor_div(a: str | Column, b: int | Column) -> Column:
     """Exact floor division of longs (rounds toward minus infinity)."""
     a = col(a)

@@ -22,11 +22,11 @@ from accesslens.functions.columns import (
     minute_of,
     pct_half_up,
 )
-from accesslens.operators.endpoints import REPORT_AS_OF, since
+from accesslens.operators.endpoints import since
 
 
 def top_client_ips(
-    logs: DataFrame, as_of: str = REPORT_AS_OF, lookback: str = "24 HOURS", k: int = 20
+    logs: DataFrame, as_of: str | None = None, lookback: str = "24 HOURS", k: int = 20
 ) -> DataFrame:
     """The ``k`` busiest client addresses in the trailing window with their
     errors and distinct endpoints; ties by address ascending."""

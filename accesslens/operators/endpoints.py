@@ -20,21 +20,20 @@ from accesslens.functions.columns import (
     is_error,
     latency_bucket,
     minute_of,
+    moment,
     pct_half_up,
-    ts_literal,
 )
 from accesslens.operators.percentiles import exact_percentiles
 
-REPORT_AS_OF = "2026-03-08 00:00:00"
 
-
-def since(logs: DataFrame, as_of: str, lookback: str) -> DataFrame:
+def since(logs: DataFrame, as_of: str | None, lookback: str) -> DataFrame:
     """Rows with ``event_timestamp >= as_of - lookback``; no upper bound.
+    Without ``as_of`` the window ends now.
 
     On a table partitioned by ``event_date`` the same bound is also stated
     on the date, so only the days that can hold such rows are read.
     """
-    lower = ts_literal(as_of) - F.expr(f"INTERVAL {lookback}")
+    lower = moment(as_of) - F.expr(f"INTERVAL {lookback}")
     out = logs.where(F.col("event_timestamp") >= lower)
     if "event_date" in logs.columns:
         out = out.where(F.col("event_date") >= lower.cast("date"))
@@ -42,7 +41,7 @@ def since(logs: DataFrame, as_of: str, lookback: str) -> DataFrame:
 
 
 def top_endpoints(
-    logs: DataFrame, as_of: str = REPORT_AS_OF, lookback: str = "1 HOUR", k: int = 20
+    logs: DataFrame, as_of: str | None = None, lookback: str = "1 HOUR", k: int = 20
 ) -> DataFrame:
     """The ``k`` busiest literal endpoints in the trailing window, with mean
     latency; ties by endpoint ascending, NULL last."""
@@ -69,7 +68,7 @@ LIMIT 20
 
 
 def p95_response_time(
-    logs: DataFrame, as_of: str = REPORT_AS_OF, lookback: str = "1 HOUR", accuracy: int = 10000
+    logs: DataFrame, as_of: str | None = None, lookback: str = "1 HOUR", accuracy: int = 10000
 ) -> DataFrame:
     """Approximate 95th-percentile latency per endpoint in the trailing
     window, slowest first; no limit.  ``percentile_approx`` keeps a
@@ -86,7 +85,7 @@ def p95_response_time(
 
 
 def error_rate_by_endpoint(
-    logs: DataFrame, as_of: str = REPORT_AS_OF, lookback: str = "1 HOUR"
+    logs: DataFrame, as_of: str | None = None, lookback: str = "1 HOUR"
 ) -> DataFrame:
     """Error percentage per literal endpoint in the trailing window."""
     return (
@@ -110,7 +109,7 @@ FROM (SELECT endpoint, count(*) AS total_requests,
 
 
 def top_error_endpoints(
-    logs: DataFrame, as_of: str = REPORT_AS_OF, lookback: str = "1 HOUR", k: int = 20
+    logs: DataFrame, as_of: str | None = None, lookback: str = "1 HOUR", k: int = 20
 ) -> DataFrame:
     """The ``k`` endpoints with most errors in the trailing window, with
     their server errors and most frequent status (smallest on ties)."""
@@ -226,10 +225,10 @@ FROM access_log WHERE response_time_ms IS NOT NULL GROUP BY 1, 2
 """
 
 
-def latency_change_vs_prior_hour(logs: DataFrame, as_of: str = REPORT_AS_OF) -> DataFrame:
+def latency_change_vs_prior_hour(logs: DataFrame, as_of: str | None = None) -> DataFrame:
     """Mean latency and traffic per family in the last hour against the hour
     before it; change_pct is NULL when either mean is NULL or prior is 0."""
-    t = ts_literal(as_of)
+    t = moment(as_of)
     one = F.expr("INTERVAL 1 HOUR")
     ts = F.col("event_timestamp")
     window = logs.where((ts >= t - one - one) & (ts < t))
@@ -266,7 +265,7 @@ FROM g
 
 
 def per_minute_endpoint_family_matrix(
-    logs: DataFrame, as_of: str = REPORT_AS_OF, lookback: str = "6 HOURS"
+    logs: DataFrame, as_of: str | None = None, lookback: str = "6 HOURS"
 ) -> DataFrame:
     """Requests and errors per minute and endpoint family in the trailing
     window, for heat maps; empty cells are absent."""
@@ -334,20 +333,26 @@ SELECT day, rank, product_id, views, distinct_clients FROM r WHERE rank <= 10
 """
 
 
+#: Endpoints that one frequency sketch tracks.  The sketch's error is at most
+#: 3.5 / 16,384 of all rows, about 0.02 %.
+TRACKED_ENDPOINTS = 10_000
+
+
 def heavy_hitter_endpoints(logs: DataFrame, k: int = 20) -> DataFrame:
-    """Top ``k`` endpoints by request count over all history (NULL left out).
+    """About the top ``k`` endpoints by request count over all history (NULL
+    left out), in bounded memory.
 
-    Counting runs as a hash aggregate with map-side combine, so each task
-    holds one counter per distinct endpoint it has seen and spills when
-    that exceeds memory; the top-k step keeps only ``k`` rows per task.
-    The counts are exact, which meets any approximation bound.
+    Every task fills one frequency sketch of at most ``TRACKED_ENDPOINTS``
+    counters, and the sketches are merged, so memory does not grow with the
+    number of distinct endpoints.
     """
+    top = F.expr(f"approx_top_k(endpoint, {k}, {TRACKED_ENDPOINTS})")
     return (
         logs.where(F.col("endpoint").isNotNull())
-        .groupBy("endpoint")
-        .agg(F.count(F.lit(1)).alias("est_count"))
-        .orderBy(F.col("est_count").desc(), F.col("endpoint"))
-        .limit(k)
+        .agg(top.alias("top"))
+        .select(F.inline("top"))
+        .select(F.col("item").alias("endpoint"), F.col("count").alias("est_count"))
+        .orderBy(F.col("est_count").desc(), "endpoint")
     )
 
 
@@ -386,7 +391,7 @@ def latency_sketch_rollup(logs: DataFrame, hourly_path: str | None = None) -> tu
     return hourly, daily
 
 
-def dashboard_panels(logs: DataFrame, as_of: str = REPORT_AS_OF) -> DataFrame:
+def dashboard_panels(logs: DataFrame, as_of: str | None = None) -> DataFrame:
     """The four dashboard panels as one long table.
 
     ``panel`` is ``requests`` (earliest 60 minutes of traffic),

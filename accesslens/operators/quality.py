@@ -7,6 +7,8 @@ deduplicated copy) without changing the table itself.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -31,9 +33,8 @@ def dedup_clean_by_log_id(logs: DataFrame) -> DataFrame:
     the smallest ``loaded_at``, ties broken by the other columns in column
     order, NULLs last.  Rows with a NULL id are kept as they are.
 
-    The choice is a ``min`` over a struct, a hash aggregate with a map-side
-    partial step, so each task ships at most one row per id it saw instead of
-    sorting whole partitions by id.
+    The choice is a ``min`` over a struct with a map-side partial step, so
+    each task ships at most one row per id it saw.
     """
     order = ["loaded_at"] + RECORD_COLUMNS
     key = F.struct(*_nulls_last_key(order))
@@ -98,29 +99,26 @@ def validate_clean_rows(logs: DataFrame) -> DataFrame:
 
 def null_profile(logs: DataFrame) -> DataFrame:
     """Per clean column: total rows, NULLs, blank or ``-`` strings and
-    distinct non-NULL values, from one aggregate over the table."""
-    aggs = [F.count(F.lit(1)).alias("total_rows")]
-    string_cols = {f.name for f in logs.schema.fields if isinstance(f.dataType, StringType)}
-    for c in CLEAN_COLUMNS:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
-        if c in string_cols:
+    distinct non-NULL values.
+
+    Each column has its own aggregate, which reads that column alone.  One
+    aggregate with a distinct count per column would copy every row once for
+    each of them.
+    """
+
+    def profile(c: str) -> DataFrame:
+        blank = F.lit(False)
+        if isinstance(logs.schema[c].dataType, StringType):
             blank = F.col(c).rlike(r"^\s*\z") | (F.col(c) == F.lit("-"))
-            aggs.append(F.count_if(blank).alias(f"{c}__blank"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"{c}__blank"))
-        aggs.append(F.count_distinct(c).alias(f"{c}__distinct"))
-    wide = logs.agg(*aggs)
-    rows = [
-        F.struct(
+        return logs.agg(
             F.lit(c).alias("column_name"),
-            F.col("total_rows").alias("total_rows"),
-            F.col(f"{c}__nulls").alias("null_count"),
-            F.col(f"{c}__blank").alias("blank_count"),
-            F.col(f"{c}__distinct").alias("distinct_count"),
+            F.count(F.lit(1)).alias("total_rows"),
+            F.count_if(F.col(c).isNull()).alias("null_count"),
+            F.count_if(blank).alias("blank_count"),
+            F.count_distinct(c).alias("distinct_count"),
         )
-        for c in CLEAN_COLUMNS
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+
+    return reduce(DataFrame.unionByName, map(profile, CLEAN_COLUMNS))
 
 
 DEDUP_CLEAN_BY_LOG_ID_SQL = """

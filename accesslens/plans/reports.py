@@ -14,9 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from accesslens.operators import clients, endpoints, files, flatten, models, quality, sessions, traffic
 from accesslens.plans import views
+from accesslens.schema import CLEAN_COLUMNS
 from accesslens.session import scratch_path
 from accesslens.sources import sinks
 from accesslens.sources.tables import access_log, file_events, file_loads, lines_by_file, log_lines, table_path
+from accesslens.streaming import pipeline
+
+
+#: The stored log and its loads are historical, so trailing windows end here and not now.
+LOG_END = "2026-03-08 00:00:00"
+LOADS_END = "2026-03-09 00:00:00"
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,19 +108,19 @@ def requests_by_method(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_endpoints_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoints.top_endpoints(_logs(spark, tables_dir))
+    return endpoints.top_endpoints(_logs(spark, tables_dir), LOG_END)
 
 
 def p95_response_time_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoints.p95_response_time(_logs(spark, tables_dir))
+    return endpoints.p95_response_time(_logs(spark, tables_dir), LOG_END)
 
 
 def error_rate_by_endpoint_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoints.error_rate_by_endpoint(_logs(spark, tables_dir))
+    return endpoints.error_rate_by_endpoint(_logs(spark, tables_dir), LOG_END)
 
 
 def top_error_endpoints_last_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoints.top_error_endpoints(_logs(spark, tables_dir))
+    return endpoints.top_error_endpoints(_logs(spark, tables_dir), LOG_END)
 
 
 def endpoint_family_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,11 +136,11 @@ def latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latency_change_vs_prior_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoints.latency_change_vs_prior_hour(_logs(spark, tables_dir))
+    return endpoints.latency_change_vs_prior_hour(_logs(spark, tables_dir), LOG_END)
 
 
 def per_minute_endpoint_family_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoints.per_minute_endpoint_family_matrix(_logs(spark, tables_dir))
+    return endpoints.per_minute_endpoint_family_matrix(_logs(spark, tables_dir), LOG_END)
 
 
 def product_page_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,14 +152,15 @@ def heavy_hitter_endpoints_approx(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def latency_sketch_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return endpoints.latency_sketch_rollup(_logs(spark, tables_dir))[1]
+    """Daily percentiles from hourly sketches, which stay as a table of their own."""
+    return endpoints.latency_sketch_rollup(_logs(spark, tables_dir), scratch_path(spark, "hourly_latency"))[1]
 
 
 # ---------------------------------------------------------------- clients
 
 
 def top_client_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clients.top_client_ips(_logs(spark, tables_dir))
+    return clients.top_client_ips(_logs(spark, tables_dir), LOG_END)
 
 
 def high_rate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,11 +210,18 @@ def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_raw_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.flatten_loads(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
+    """Store the records of all loads as a raw table, and let the streaming
+    hop append them to a clean table and a quarantine table."""
+    paths = pipeline.PipelinePaths.under(scratch_path(spark, "flatten_raw_to_clean"), landing="")
+    raw = flatten.raw_table_rows(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
+    raw.write.mode("errorifexists").parquet(paths.raw)
+    pipeline.flatten_available(spark, paths)
+    return pipeline.read_clean(spark, paths.clean).select(*CLEAN_COLUMNS)
 
 
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.rejected_records(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
+    rejected = flatten.rejected_records(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
+    return sinks.quarantine(rejected, scratch_path(spark, "rejected_records"))
 
 
 def rejected_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,7 +241,7 @@ def layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return flatten.load_history(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
+    return flatten.load_history(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir), LOADS_END)
 
 
 # ------------------------------------------------- notifications and loads
@@ -276,7 +291,8 @@ def duplicate_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.validate_clean_rows(_logs(spark, tables_dir))
+    failing = quality.validate_clean_rows(_logs(spark, tables_dir))
+    return sinks.quarantine(failing, scratch_path(spark, "failing_clean_rows"))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -291,6 +307,7 @@ def register_analytics_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = views.register_views(
         spark,
         table_path(tables_dir, "access_log"),
+        as_of=LOG_END,
         raw_location=f"{root}/raw",
         analytics_location=f"{root}/analytics",
     )
@@ -320,7 +337,7 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     together as one table and read back."""
     logs = _logs(spark, tables_dir)
     out = scratch_path(spark, "dashboard_snapshot")
-    endpoints.dashboard_panels(logs).write.mode("errorifexists").parquet(out)
+    endpoints.dashboard_panels(logs, LOG_END).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -340,4 +357,4 @@ def bot_client_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def traffic_forecast_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return models.traffic_forecast(_logs(spark, tables_dir))
+    return models.traffic_forecast(_logs(spark, tables_dir), LOG_END)

@@ -28,15 +28,18 @@ def _source(clean_path: str) -> str:
     return "parquet.`" + clean_path.replace("`", "``") + "`"
 
 
-def view_sql(name: str, clean_path: str, as_of: str, by_date: bool = False) -> str:
+def view_sql(name: str, clean_path: str, as_of: str | None = None, by_date: bool = False) -> str:
     """The SELECT text of one report view over the clean table at ``clean_path``.
 
+    The last hour ends at ``as_of``; None means the time of each query.
+
     NULL minutes sort first in newest-first order; endpoint ties break by
     endpoint ascending with NULL last; the error percentage is exact decimal
     arithmetic rounded half up to two places.
     """
     src = _source(clean_path)
-    since = f"TIMESTAMP_NTZ '{as_of}' - INTERVAL 1 HOUR"
+    now = "convert_timezone('UTC', CAST(current_timestamp() AS TIMESTAMP_NTZ))"
+    since = f"{now if as_of is None else f"TIMESTAMP_NTZ '{as_of}'"} - INTERVAL 1 HOUR"
     window = f"event_timestamp >= {since}"
     if by_date:
         # the same bound on the partition column prunes whole days
@@ -82,21 +85,29 @@ ORDER BY p95_response_time_ms DESC NULLS FIRST, endpoint ASC NULLS LAST"""
 def register_views(
     spark: SparkSession,
     clean_path: str,
-    as_of: str = "2026-03-08 00:00:00",
+    as_of: str | None = None,
+    raw_path: str | None = None,
     raw_location: str | None = None,
     analytics_location: str | None = None,
     by_date: bool = False,
 ) -> list[str]:
     """Create the raw and analytics schemas and (re)define the four views.
 
+    ``analytics.logs_clean`` names the clean table itself, and with
+    ``raw_path`` ``raw.raw_logs`` names the raw table.
+
     Re-running replaces the view definitions and keeps all data.  Set
     ``by_date`` for a clean table partitioned by ``event_date``.  Returns
-    the qualified view names.
+    the qualified names of the four views.
     """
     use_utc(spark)
     for schema, loc in ((RAW_SCHEMA_NAME, raw_location), (ANALYTICS_SCHEMA_NAME, analytics_location)):
         where = f" LOCATION '{loc}'" if loc else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{where}")
+    tables = {f"{ANALYTICS_SCHEMA_NAME}.logs_clean": clean_path, f"{RAW_SCHEMA_NAME}.raw_logs": raw_path}
+    for table, path in tables.items():
+        if path:
+            spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {_source(path)}")
     names = []
     for name in VIEW_NAMES:
         qualified = f"{ANALYTICS_SCHEMA_NAME}.{name}"

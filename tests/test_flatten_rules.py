@@ -120,7 +120,7 @@ def test_load_history_window_has_no_upper_bound(spark):
         ],
         FILE_LOADS_SCHEMA,
     )
-    got = {r.load_id: r for r in flatten.load_history(lines, loads).collect()}
+    got = {r.load_id: r for r in flatten.load_history(lines, loads, as_of.isoformat(" ")).collect()}
     assert set(got) == {2, 3}
     bad = sum(1 for _, r in LINES if r in ("unparsable", "bad_value"))
     assert got[2].error_count == bad

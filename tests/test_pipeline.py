@@ -219,7 +219,7 @@ def test_last_hour_views_prune_a_date_partitioned_table(spark, run_dir):
 def endpoints_top(spark, path):
     from accesslens.operators import endpoints
 
-    return endpoints.top_endpoints(sinks.read_by_event_date(spark, path)).collect()
+    return endpoints.top_endpoints(sinks.read_by_event_date(spark, path), as_of="2026-03-08 00:00:00").collect()
 
 
 def test_command_line_lists_every_report():

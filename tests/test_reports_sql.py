@@ -77,6 +77,7 @@ def test_sql_views_equal_dataframe_jobs(spark, data_dir, run_dir):
     views.register_views(
         spark,
         table_path(tables, "access_log"),
+        as_of=reports.LOG_END,
         raw_location=f"{run_dir}/raw_db",
         analytics_location=f"{run_dir}/analytics_db",
     )
