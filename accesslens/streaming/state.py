@@ -12,10 +12,13 @@ version committed *before* its batch id, merges its own rows into it and
 writes the result as the version of its batch id, then logs the version.  A
 batch that is replayed after a failure therefore rebuilds the same version
 from the same base instead of counting twice, and readers only ever see a
-fully written version.  The tables these jobs keep are small (one row per
-minute, window, file or visitor-minute), so rewriting them per batch is
-cheap next to reading the batch; Spark's own state store keeps the running
-aggregates of the stateful operators, checkpointed with the query.
+fully written version.  These tables have one row per minute or window, so
+rewriting them per batch is cheap next to reading the batch; Spark's own state
+store keeps the running aggregates of the stateful operators, checkpointed with
+the query.
+
+Tables that grow with files or visitors are kept as a :class:`PartsTable`: a
+batch only adds its own rows, and readers combine them.
 """
 
 from __future__ import annotations
@@ -47,6 +50,7 @@ _VERSION_SCHEMA = StructType(
         StructField("version", LongType()),
         StructField("committed_at", TimestampNTZType()),
         StructField("folder", StringType()),
+        StructField("whole", BooleanType()),
     ]
 )
 _TYPES = {"TS": TimestampNTZType(), "BIGINT": LongType(), "STRING": StringType(), "BOOL": BooleanType()}
@@ -102,13 +106,18 @@ class MergeTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{latest['folder']}")
 
-    def commit(self, df: DataFrame, version: int) -> None:
+    def commit(self, df: DataFrame, version: int, whole: bool = False) -> str:
+        """Write and log one attempt at a version; returns its folder."""
         folder = f"v={version:012d}-{uuid.uuid4().hex}"
         df.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        entry = self.spark.createDataFrame([(version, folder)], "version BIGINT, folder STRING")
-        entry.select(
-            "version", F.current_timestamp().cast("timestamp_ntz").alias("committed_at"), "folder"
-        ).coalesce(1).write.mode("append").json(self._log())
+        entry = self.spark.range(1).select(
+            F.lit(version).cast("long").alias("version"),
+            F.current_timestamp().cast("timestamp_ntz").alias("committed_at"),
+            F.lit(folder).alias("folder"),
+            F.lit(whole).alias("whole"),
+        )
+        entry.coalesce(1).write.mode("append").json(self._log())
+        return folder
 
     def merge_sums(self, partial: DataFrame, version: int, keys: list[str], combine: dict[str, Callable]) -> None:
         """Insert new keys and combine existing ones (NULL is a key)."""
@@ -134,6 +143,52 @@ class MergeTable:
         self.commit(kept.unionByName(new), version)
 
 
+class PartsTable(MergeTable):
+    """A table to which each micro-batch adds one part.
+
+    What a batch writes depends on the batch, not on history.  A replayed
+    batch adds another attempt at its part, and readers take the last one.
+    """
+
+    def add(self, rows: DataFrame, batch_id: int, whole: bool = False) -> DataFrame:
+        """Write ``rows`` as the part of a batch and read them back.  A
+        ``whole`` part stands for all parts up to its batch."""
+        folder = self.commit(rows, batch_id, whole)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+
+    def parts(self) -> DataFrame:
+        """The rows of all parts, with the ``version`` (batch id) of each."""
+        if self.latest_version() is None:
+            return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField("version", LongType())]))
+        log = self.spark.read.schema(_VERSION_SCHEMA).json(self._log())
+        start = log.where("whole").agg(F.max("version")).first()[0]
+        if start is not None:
+            log = log.where((F.col("version") > start) | ((F.col("version") == start) & F.col("whole")))
+        chosen = log.groupBy("version").agg(F.max_by("folder", "committed_at").alias("folder"))
+        stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("v", StringType())]))
+        return (
+            stored.parquet(self.path)
+            .join(chosen.select("version", F.substring("folder", 3, 80).alias("v")), "v")
+            .select(*self.schema.names, "version")
+        )
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Put one part in place of all parts so far.  Older files stay for
+        readers that have begun; ``combine`` turns parts into rows that can
+        be combined again."""
+        latest = self.latest_version()
+        if latest is not None:
+            self.add(combine(self.parts().where(F.col("version") <= latest)), latest, whole=True)
+
+
+def _combined(parts: DataFrame, keys: list[str], combine: dict[str, Callable]) -> DataFrame:
+    return parts.groupBy(*keys).agg(*[fn(F.col(c)).alias(c) for c, fn in combine.items()])
+
+
+def _total(c: Column) -> Column:
+    return F.sum(c).cast("bigint")
+
+
 def clean_stream(spark: SparkSession, clean_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The clean table as an append-only stream."""
     use_utc(spark)
@@ -334,28 +389,30 @@ SESSION_SCHEMA = _schema(
 )
 
 
+_CHUNK_FACTS = {
+    "ip_address": F.first,
+    "user_agent": F.first,
+    "first_ts": F.min,
+    "last_ts": F.max,
+    "requests": _total,
+    "error_count": _total,
+}
+
+
 def start_sessions(
     spark: SparkSession, source: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Visitor sessions kept current from the stream.
 
-    Each batch folds its rows into (visitor, minute) chunks merged into a
-    chunk table; a chunk spans less than the inactivity gap, so it lies in
+    Each batch folds its rows into (visitor, minute) chunks and adds them to
+    a chunk table; a chunk spans less than the inactivity gap, so it lies in
     one session.  The sessions of the visitors the batch touched are then
-    recomputed from their chunks and replace their old sessions, so a late
-    row can split, join or extend sessions.  A hot visitor costs at most one
+    recomputed from all their chunks and take the place of their old
+    sessions, so a late row can split, join or extend sessions.  A hot visitor costs at most one
     chunk per active minute, whatever its request count.
     """
-    chunks = MergeTable(spark, f"{table_dir.rstrip('/')}/chunks", CHUNK_SCHEMA)
-    sessions = MergeTable(spark, f"{table_dir.rstrip('/')}/sessions", SESSION_SCHEMA)
-    combine = {
-        "ip_address": F.first,
-        "user_agent": F.first,
-        "first_ts": F.min,
-        "last_ts": F.max,
-        "requests": lambda c: F.sum(c).cast("bigint"),
-        "error_count": lambda c: F.sum(c).cast("bigint"),
-    }
+    chunks = PartsTable(spark, f"{table_dir.rstrip('/')}/chunks", CHUNK_SCHEMA)
+    sessions = PartsTable(spark, f"{table_dir.rstrip('/')}/sessions", SESSION_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rows = session_rows(batch)
@@ -367,19 +424,26 @@ def start_sessions(
             F.count(F.lit(1)).alias("requests"),
             error_count().alias("error_count"),
         )
-        chunks.merge_sums(partial, batch_id, ["vkey", "minute"], combine)
-        touched = partial.select("vkey").distinct()
-        visitor_chunks = chunks.read().join(touched, "vkey", "left_semi")
-        fresh = sessions_from_chunks(chunk_sessions(visitor_chunks)).select(*SESSION_SCHEMA.names)
-        base = sessions.read(before=batch_id)
-        kept = base.join(touched, "vkey", "left_anti")
-        sessions.commit(kept.unionByName(fresh), batch_id)
+        touched = chunks.add(partial, batch_id).select("vkey").distinct()
+        visitor_chunks = _combined(
+            chunks.parts().join(touched, "vkey", "left_semi"), ["vkey", "minute"], _CHUNK_FACTS
+        )
+        sessions.add(sessions_from_chunks(chunk_sessions(visitor_chunks)), batch_id)
 
     return _foreach(source, update, checkpoint, trigger)
 
 
 def read_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
-    return MergeTable(spark, f"{table_dir.rstrip('/')}/sessions", SESSION_SCHEMA).read().drop("vkey")
+    """The sessions of every visitor as of the last batch that touched them."""
+    parts = PartsTable(spark, f"{table_dir.rstrip('/')}/sessions", SESSION_SCHEMA).parts()
+    newest = parts.groupBy("vkey").agg(F.max("version").alias("version"))
+    return parts.join(newest, ["vkey", "version"], "left_semi").select(*SESSION_SCHEMA.names[1:])
+
+
+def compact_session_chunks(spark: SparkSession, table_dir: str) -> None:
+    """Combine the chunk parts of all batches so far into one."""
+    chunks = PartsTable(spark, f"{table_dir.rstrip('/')}/chunks", CHUNK_SCHEMA)
+    chunks.compact(lambda parts: _combined(parts, ["vkey", "minute"], _CHUNK_FACTS))
 
 
 # ------------------------------------------------------ pending file monitor
@@ -393,6 +457,9 @@ FILE_STATE_SCHEMA = _schema(
 )
 
 
+_FILE_FACTS = {"first_created": F.min, "last_created": F.max, "removed_at": F.max, "loads": _total}
+
+
 def start_pending_file_monitor(
     spark: SparkSession,
     events: DataFrame,
@@ -405,8 +472,8 @@ def start_pending_file_monitor(
 
     Redelivered notifications are dropped by ``message_id`` within each
     micro-batch; the surviving facts of both streams
-    are merged per object key, so the pending set is a filter over one row
-    per file.
+    are added per object key, and the pending set is a filter over their
+    combination, one row per file.
     """
     from accesslens.operators.files import CREATED_PREFIX, REMOVED_PREFIX
 
@@ -433,28 +500,27 @@ def start_pending_file_monitor(
         null_ts.alias("removed_at"),
         F.lit(1).cast("bigint").alias("loads"),
     )
-    table = MergeTable(spark, table_dir, FILE_STATE_SCHEMA)
-    combine = {
-        "first_created": F.min,
-        "last_created": F.max,
-        "removed_at": F.max,
-        "loads": lambda c: F.sum(c).cast("bigint"),
-    }
+    table = PartsTable(spark, table_dir, FILE_STATE_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         notices = batch.where(F.col("message_id").isNotNull()).dropDuplicates(["message_id"])
         batch = notices.unionByName(batch.where(F.col("message_id").isNull()))
-        partial = batch.groupBy("object_key").agg(*[fn(F.col(c)).alias(c) for c, fn in combine.items()])
-        table.merge_sums(partial, batch_id, ["object_key"], combine)
+        table.add(_combined(batch, ["object_key"], _FILE_FACTS), batch_id)
 
     return _foreach(ev.unionByName(ld), update, checkpoint, trigger)
 
 
+def compact_file_facts(spark: SparkSession, table_dir: str) -> None:
+    """Combine the parts of all batches so far into one row per file."""
+    table = PartsTable(spark, table_dir, FILE_STATE_SCHEMA)
+    table.compact(lambda parts: _combined(parts, ["object_key"], _FILE_FACTS))
+
+
 def read_pending_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """The announced, not removed, never loaded log files."""
     from accesslens.operators.files import LOG_PREFIX, LOG_SUFFIX
 
-    state = MergeTable(spark, table_dir, FILE_STATE_SCHEMA).read()
+    state = _combined(PartsTable(spark, table_dir, FILE_STATE_SCHEMA).parts(), ["object_key"], _FILE_FACTS)
     key = F.col("object_key")
     return state.where(
         F.col("first_created").isNotNull()

@@ -1,0 +1,37 @@
+"""Streaming tables whose batches only add their own rows (made-up rows)."""
+
+from pyspark.sql import functions as F
+
+from accesslens.streaming.state import PartsTable, _schema
+
+SCHEMA = _schema(("name", "STRING"), ("n", "BIGINT"))
+
+
+def _totals(parts):
+    return parts.groupBy("name").agg(F.sum("n").alias("n"))
+
+
+def _read(table):
+    return {r.name: r.n for r in _totals(table.parts()).collect()}
+
+
+def test_replay_and_compaction_count_each_batch_once(spark, run_dir):
+    table = PartsTable(spark, f"{run_dir}/table", SCHEMA)
+    rows = lambda *r: spark.createDataFrame(r, SCHEMA)
+    assert _read(table) == {}
+    table.compact(_totals)
+    table.add(rows(("a", 1), (None, 5)), 0)
+    table.add(rows(("a", 2)), 1)
+    table.add(rows(("a", 2)), 1)  # batch 1 again, as after a failure
+    assert _read(table) == {"a": 3, None: 5}
+    table.compact(_totals)
+    assert table.parts().count() == 2
+    table.add(rows(("a", 2)), 1)  # and once more after the compaction
+    table.add(rows(("b", 4)), 2)
+    assert _read(table) == {"a": 3, None: 5, "b": 4}
+
+
+def test_part_holds_only_its_batch(spark, run_dir):
+    table = PartsTable(spark, f"{run_dir}/table", SCHEMA)
+    table.add(spark.range(1000).select(F.col("id").cast("string").alias("name"), F.lit(1).cast("long").alias("n")), 0)
+    assert table.add(spark.createDataFrame([("x", 1)], SCHEMA), 1).count() == 1
