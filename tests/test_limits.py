@@ -58,3 +58,17 @@ def test_future_event_does_not_drop_normal_rows(spark, run_dir):
     minutes = {r.minute for r in spark.read.parquet(f"{run_dir}/out").collect()}
     assert {start + timedelta(hours=h) for h in range(3)} <= minutes
     assert max(minutes) < start + timedelta(days=1)
+
+
+def test_flatten_works_off_a_backlog_in_bounded_batches(spark, run_dir):
+    landing = os.path.join(run_dir, "landing")
+    paths = pipeline.PipelinePaths.under(run_dir, landing)
+    for i in range(3):
+        _write(f"{landing}/{i}.json", RECORD)
+        pipeline.ingest_available(spark, paths)
+    files = len(pipeline.read_raw(spark, paths.raw).inputFiles())
+    queries = pipeline.start_flatten(spark, paths, pipeline.AVAILABLE_NOW, max_files_per_trigger=1)
+    pipeline.run_until_idle(queries)
+    commits = [f for f in os.listdir(f"{paths.checkpoints}/flatten_clean/commits") if f.isdigit()]
+    assert files >= 3 and len(commits) == files
+    assert pipeline.read_clean(spark, paths.clean).count() == 3
