@@ -10,7 +10,9 @@ A text gets the language with the lowest cross-entropy per character.  It is
 marked as rejected when that value lies far above what the language's own
 n-grams lead to expect at the text's length.
 
-The models stay bounded: the ``MAX_GRAMS`` most frequent n-grams are used.
+Every n-gram of every language counts, however rare.  The models are held in
+memory, by the driver and by each Python worker, and grow with the distinct
+n-grams.
 
 Edge cases: texts that are missing or have no letter are ``und`` with score 0;
 so is everything when there is nothing to learn from.
@@ -29,7 +31,6 @@ from pyspark.sql import functions as F
 from accesslens.llm.batches import text_slices, texts_of
 
 ORDER = 4
-MAX_GRAMS = 1_000_000
 UNKNOWN = "und"
 #: Neighbouring characters are not independent; so many count as one.
 RUN = 4
@@ -160,12 +161,17 @@ def learn_languages(labelled: DataFrame) -> LanguageModels | None:
     """Models of all languages in ``labelled`` (text, lang); None if empty."""
     texts = labelled.select("text", "lang").where("text is not null and lang is not null")
     counts = texts.mapInArrow(_count_grams, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    table = counts.orderBy(F.desc("n"), "lang", "gram").limit(MAX_GRAMS).toArrow()
+    table = counts.toArrow()
     if not table.num_rows:
         return None
-    languages, keys, n = np.array(table["lang"].to_pylist(), object), table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    names = sorted(set(languages.tolist()))
-    return LanguageModels(names, {x: (keys[own][order := np.argsort(keys[own])], n[own][order]) for x in names if (own := languages == x).any()})
+    lang = table["lang"].combine_chunks().dictionary_encode()
+    keys, n = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    grams = {}
+    for code, name in enumerate(lang.dictionary.to_pylist()):
+        own = np.flatnonzero(lang.indices.to_numpy() == code)
+        own = own[np.argsort(keys[own])]
+        grams[name] = keys[own], n[own]
+    return LanguageModels(sorted(grams), grams)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels | None) -> DataFrame:
