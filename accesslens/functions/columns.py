@@ -141,6 +141,20 @@ def is_automated_agent(user_agent: str | Column = "user_agent") -> Column:
     return hit
 
 
+def _outside_parentheses(text: Column) -> Column:
+    """``text`` with a space for every parenthesis group, however deep; an open one ends the text."""
+
+    def step(state: Column, piece: Column) -> Column:  # a piece starts at a parenthesis
+        depth, kept = state["depth"], state["kept"]
+        opens, closes = piece.startswith("("), piece.startswith(")") & (depth > 0)
+        after = depth + opens.cast("int") - closes.cast("int")
+        added = F.when(after > 0, "").when(closes, F.concat(F.lit(" "), F.substring(piece, 2, 2**31 - 1))).otherwise(piece)
+        return F.struct(after.alias("depth"), F.concat(kept, added).alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(F.split(text, r"(?=[()])"), start, step, lambda state: state["kept"])
+
+
 def agent_family(user_agent: str | Column = "user_agent") -> Column:
     """Product family of a user-agent text.
 
@@ -149,10 +163,7 @@ def agent_family(user_agent: str | Column = "user_agent") -> Column:
     ``(none)`` for NULL, empty or ``-`` agents.  Case is kept.
     """
     ua = col(user_agent)
-    outside = ua
-    for _ in range(3):  # peel nested parentheses from the inside out
-        outside = F.regexp_replace(outside, r"\([^()]*\)", " ")
-    outside = F.regexp_replace(outside, r"\([^)]*$", " ")
+    outside = _outside_parentheses(ua)
     tokens = F.filter(F.split(outside, " "), lambda t: t.rlike(r"^[^/]+/.+"))
     last = F.try_element_at(tokens, F.lit(-1))
     trimmed = F.trim(ua)

@@ -6,7 +6,7 @@ All rows and files are made up for these tests.
 import os
 from datetime import datetime, timedelta
 
-from accesslens.functions.columns import ip_subnet
+from accesslens.functions.columns import agent_family, ip_subnet
 from accesslens.streaming import pipeline, state
 
 RECORD = '{"log_id": "a", "timestamp": "2026-03-08T10:00:00+00:00", "status_code": 200}\n'
@@ -46,6 +46,20 @@ def test_short_ipv6_addresses_have_a_subnet(spark):
     assert "(invalid)" not in found.values()
 
 
+def test_agent_names_inside_deep_parentheses_are_skipped(spark):
+    expected = {
+        "Real/1.0 (a (b (c (d (e) Wrong/2 ) Wrong/3 ) Wrong/4 ) Wrong/5 )": "Real",
+        "(x) Real/1 (a (b) Wrong/2": "Real",
+        "Old/1 (x)Real/2": "Real",
+        "Old/1 ) Real/2": "Real",
+        "plain (x)": "plain (x)",
+        "": "(none)",
+    }
+    rows = spark.createDataFrame([*((x,) for x in expected), (None,)], "ua string")
+    found = {r.ua: r.family for r in rows.select("ua", agent_family("ua").alias("family")).collect()}
+    assert found == {**expected, None: "(none)"}
+
+
 def test_future_event_does_not_drop_normal_rows(spark, run_dir):
     start = datetime(2026, 3, 1, 10)
     schema = "event_timestamp timestamp_ntz, loaded_at timestamp_ntz, response_time_ms long"
