@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from accesslens.llm import (
     bpe,
     embeddings,
+    fill_in_middle,
     language,
     main_text,
     mixing,
     near_duplicates,
     passages,
     personal_data,
+    pieces,
     quality,
+    resampling,
     token_counts,
 )
 from accesslens.llm.storage import read_corpus
@@ -90,14 +93,36 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Digests of every document's token ids and of their decoded text."""
-    coded = bpe.encode_documents(read_corpus(spark, tables_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+def _digests(coded: DataFrame, *more: str) -> DataFrame:
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
+    )
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of their decoded text."""
+    return _digests(bpe.encode_documents(read_corpus(spark, tables_dir, "documents"), tokenizer_file(WORD_TOKENIZER)))
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same with a SentencePiece model and an end id."""
+    return _digests(pieces.encode_documents(read_corpus(spark, tables_dir, "documents"), tokenizer_file(PIECE_TOKENIZER)), "agreed")
+
+
+def rearranged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form, cuts and digests of every document's fill-in-the-middle text."""
+    return fill_in_middle.fill_in_middle(read_corpus(spark, tables_dir, "documents")).drop("output")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of all documents and ranks of a tenth, drawn to resemble the
+    benchmark's texts."""
+    return resampling.resample(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank", "n_words"
     )
 
 
