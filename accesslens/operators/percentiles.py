@@ -16,17 +16,17 @@ from accesslens.functions.columns import floor_div
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: list[str], value: str, percents: dict[str, int]
+    rows: DataFrame, keys: list[str], value: str, percents: dict[str, int], times: str | None = None
 ) -> DataFrame:
     """Value at 1-based rank ceil(p * n / 100) of each group's sorted
     non-NULL values, for every ``name -> p`` in ``percents``.
 
-    Groups without any non-NULL value are absent; callers left-join.
+    A row's value counts as often as column ``times`` says, else once.  Groups without any non-NULL value are absent; callers left-join.
     """
     counts = (
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg((F.sum(times) if times else F.count(F.lit(1))).alias("_c"))
     )
     running = Window.partitionBy(*keys).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

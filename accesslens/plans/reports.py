@@ -10,20 +10,25 @@ by name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from accesslens.operators import clients, endpoints, files, flatten, models, quality, sessions, traffic
+from accesslens.functions.columns import minute_of
+from accesslens.operators import clients, endpoints, files, flatten, incidents, models, quality, repair, sessions, traffic, visitors
 from accesslens.plans import views
 from accesslens.schema import CLEAN_COLUMNS
 from accesslens.session import scratch_path
 from accesslens.sources import sinks
 from accesslens.sources.tables import access_log, file_events, file_loads, lines_by_file, log_lines, table_path
-from accesslens.streaming import pipeline
+from accesslens.streaming import erasure, pipeline
 
 
 #: The stored log and its loads are historical, so trailing windows end here and not now.
 LOG_END = "2026-03-08 00:00:00"
 LOADS_END = "2026-03-09 00:00:00"
+CRAWLER = "203.0.113.7"
+#: The error burst in the stored log.
+INCIDENT = ("2026-03-05 14:00:00", "2026-03-05 14:20:00")
 
 
 def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,21 +214,61 @@ def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------- raw to clean
 
 
-def flatten_raw_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _flattened_loads(
+    spark: SparkSession, tables_dir: str, name: str, batch_time: Column | None = None
+) -> pipeline.PipelinePaths:
     """Store the records of all loads as a raw table, and let the streaming
     hop append them to a clean table and a quarantine table."""
-    paths = pipeline.PipelinePaths.under(scratch_path(spark, "flatten_raw_to_clean"), landing="")
+    paths = pipeline.PipelinePaths.under(scratch_path(spark, name), landing="")
     raw = flatten.raw_table_rows(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
     raw.write.mode("errorifexists").parquet(paths.raw)
-    pipeline.flatten_available(spark, paths)
+    pipeline.flatten_available(spark, paths, batch_time)
+    return paths
+
+
+def flatten_raw_to_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    paths = _flattened_loads(spark, tables_dir, "flatten_raw_to_clean")
     return pipeline.read_clean(spark, paths.clean).select(*CLEAN_COLUMNS)
 
 
+def streaming_clean_layer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay all loads as if the flatten hop had run at every whole minute."""
+    next_minute = minute_of("loaded_at") + F.expr("INTERVAL 1 MINUTE")
+    return pipeline.clean_layer_lag(spark, _flattened_loads(spark, tables_dir, "clean_layer_lag", next_minute))
+
+
+def erase_client_from_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Erase the crawler's address from the tables of all loads."""
+    old = _flattened_loads(spark, tables_dir, "erase_client_before")
+    new = pipeline.PipelinePaths.under(scratch_path(spark, "erase_client_after"), landing="")
+    return erasure.erase_client(spark, CRAWLER, old, new)
+
+
 def rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = flatten.rejected_records(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
     return sinks.quarantine(rejected, scratch_path(spark, "rejected_records"))
 
 
+def quarantined_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records of all loads with the place they came from."""
+    records = flatten.loaded_records(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir))
+    return flatten.rejected_rows(flatten.with_verdict(records), "load_id", "line_number")
+
+
+def repair_rejected_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill a clean table and a quarantine from all loads, replay the
+    quarantine, and return the rows that this added to the clean table.  The
+    replay runs twice; the second finds nothing to add."""
+    root = scratch_path(spark, "repair_rejected_records")
+    clean, lines = f"{root}/clean", lines_by_file(spark, tables_dir)
+    flatten.flatten_loads(lines, file_loads(spark, tables_dir)).write.parquet(clean)
+    quarantine = sinks.quarantine(quarantined_loads(spark, tables_dir), f"{root}/quarantine")
+    for _ in range(2):
+        repair.replay_quarantine(quarantine, clean)
+    sinks.quarantine(repair.still_rejected(quarantine), f"{root}/still_rejected")
+    return repair.read_repaired(spark, clean).select(*repair.SOURCE_COLUMNS, *CLEAN_COLUMNS)
+
+
 def rejected_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.rejected_reason_breakdown(
         lines_by_file(spark, tables_dir), file_loads(spark, tables_dir)
@@ -244,6 +289,21 @@ def load_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten.load_history(lines_by_file(spark, tables_dir), file_loads(spark, tables_dir), LOADS_END)
 
 
+# -------------------------------------------------- visitors and incidents
+
+
+def error_recovery_by_family(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.error_recovery_by_family(_logs(spark, tables_dir))
+
+
+def visitor_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.visitor_retention_cohorts(_logs(spark, tables_dir))
+
+
+def incident_error_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incidents.incident_error_drivers(_logs(spark, tables_dir), *INCIDENT)
+
+
 # ------------------------------------------------- notifications and loads
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from accesslens.operators import clients, endpoints, files, quality, sessions, traffic
+from accesslens.operators import clients, endpoints, files, incidents, quality, sessions, traffic, visitors
 from accesslens.plans import reports
 
 from compare import assert_same, duckdb_rows
@@ -51,6 +51,9 @@ CASES = {
     "dedup_clean_by_log_id": quality.DEDUP_CLEAN_BY_LOG_ID_SQL,
     "duplicate_log_ids": quality.DUPLICATE_LOG_IDS_SQL,
     "validate_clean_rows": quality.VALIDATE_CLEAN_ROWS_SQL,
+    "error_recovery_by_family": visitors.ERROR_RECOVERY_BY_FAMILY_SQL,
+    "visitor_retention_cohorts": visitors.VISITOR_RETENTION_COHORTS_SQL,
+    "incident_error_drivers": incidents.INCIDENT_ERROR_DRIVERS_SQL,
 }
 
 
