@@ -9,6 +9,7 @@ with very many neighbours is never gathered in one task.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +53,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.select(F.col("u").alias("node"), F.col("v").alias("component"))
         before = state
         links = stored(_small_star(_large_star(links)), "links")
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For a small graph in memory: the smallest of ``ids`` that the links
+    between positions ``a`` and ``b`` reach from each position."""
+    order = np.argsort(ids, kind="stable")
+    rank = np.empty(len(ids), np.int64)
+    rank[order] = np.arange(len(ids))
+    a, b, label = rank[a], rank[b], np.arange(len(ids))
+    while True:
+        before = label.copy()
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+        label = label[label]
+        if (before == label).all():
+            return ids[order][label[rank]]

@@ -3,16 +3,17 @@
 A document is its set of word shingles.  Its signature holds the minima of
 ``BANDS * ROWS`` universal hash functions over the set; documents that agree
 in all rows of a band share a bucket.  Equal sets are merged first, so a group
-of copies costs one member.  Pairs from shared buckets are compared by
-signature, then confirmed on their full sets, in two passes:
+of copies costs one member.  Links are found in two passes:
 
-1. every set against one hub, the least member of its buckets;
-2. what the links found so far leave apart: members of one bucket in different
-   components.
+1. every set against one hub, the least member of its buckets, by signature and
+   then on the full sets;
+2. the buckets whose members the links found so far leave in different
+   components: their full sets are compared inside tasks, in blocks of bounded
+   size, and only a spanning forest of the links leaves a task.
 
-A large group is therefore joined through its hub and never paired out.  The
-second pass loses no link, because a pair that it leaves out is already in one
-component.
+So no pairs are written, neither of a large group of copies nor of a family of
+edited texts below the threshold.  The second pass loses no link, because the
+members of a bucket that it leaves out are already in one component.
 
 At a similarity of 0.8, a pair shares no bucket with probability
 ``(1 - 0.8**ROWS)**BANDS``, about 3 in a million.
@@ -33,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accesslens.llm.batches import text_slices, texts_of
-from accesslens.llm.components import connected_components
+from accesslens.llm.components import connected_components, smallest_reachable
 from accesslens.llm.storage import stored
 from accesslens.llm.words import mixed, shingles, word_hashes
 
@@ -41,6 +42,9 @@ BANDS, ROWS = 32, 5
 SHINGLE_WORDS = 5
 PERCENT = 80
 
+#: Members and items of a bucket in one part; a block holds two parts.
+BLOCK_MEMBERS, BLOCK_ITEMS = 1000, 2_000_000
+
 _SEEDS = np.random.default_rng(7)
 _MULTIPLY = (_SEEDS.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _ADD = _SEEDS.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)[:, None]
@@ -114,6 +118,15 @@ def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array((one == two).sum(axis=1) >= MIN_AGREEING))
 
 
+def _sets_of(wanted: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """node, digest and items (the full set) of the ``wanted`` digests."""
+    texts = docs.join(classes.join(wanted, "digest").select("doc_id").distinct(), "doc_id").select("text")
+    sets = texts.mapInArrow(_full_sets(size), "digest binary, items array<long>")
+    return stored(
+        sets.join(classes.select("digest", F.col("doc_id").alias("node")), "digest").dropDuplicates(["digest"]), "sets"
+    )
+
+
 def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
     """The links among candidate ``pairs`` (a, b) of set digests, as pairs of
     node ids."""
@@ -121,12 +134,7 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) ->
     near = stored(
         pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_agreeing, "a binary, b binary"), "candidates"
     )
-    wanted = near.select(F.col("a").alias("digest")).union(near.select("b")).distinct()
-    texts = docs.join(classes.join(wanted, "digest").select("doc_id").distinct(), "doc_id").select("text")
-    sets = texts.mapInArrow(_full_sets(size), "digest binary, items array<long>")
-    sets = stored(
-        sets.join(classes.select("digest", F.col("doc_id").alias("node")), "digest").dropDuplicates(["digest"]), "sets"
-    )
+    sets = _sets_of(near.select(F.col("a").alias("digest")).union(near.select("b")).distinct(), classes, docs, size)
     side = lambda x: sets.select(F.col("digest").alias(x), F.col("node").alias(f"n{x}"), F.col("items").alias(f"i{x}"))
     shared = F.size(F.array_intersect("ia", "ib"))
     return (
@@ -136,21 +144,78 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) ->
     )
 
 
-def _apart(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a bucket but no component.
-
-    In each bucket the least component is only looked at from outside: every
-    member of another one meets all members of smaller components.
-    """
+def _open_members(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """key and digest of the members of buckets that hold more than one
+    component."""
     labelled = buckets.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "key", "digest", F.coalesce("component", "doc_id").alias("component")
     )
-    mixed_keys = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    open_keys = mixed_keys.where("least < most")
-    members = stored(labelled.join(open_keys, "key"), "open")
-    outside = members.where("component > least").select("key", F.col("digest").alias("a"), F.col("component").alias("ca"))
-    inside = members.select("key", F.col("digest").alias("b"), F.col("component").alias("cb"))
-    return outside.join(inside, "key").where("ca > cb").select("a", "b").distinct()
+    spans = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return labelled.join(spans.where("least < most"), "key").select("key", "digest")
+
+
+def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """node, items and block: any two members of a bucket meet in a block.
+
+    A bucket is dealt into parts by hash, and every two parts make a block.  The
+    number of parts bounds both the members and the items of a block.
+    """
+    sized = members.join(sets.select("digest", F.size("items").alias("n")), "digest")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_MEMBERS, F.sum("n") / BLOCK_ITEMS)).cast("int")
+    own = F.pmod(F.xxhash64("digest", "key"), F.col("parts")).cast("int")
+    dealt = members.join(sized.groupBy("key").agg(parts.alias("parts")), "key")
+    return (
+        dealt.select("key", "digest", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .select("digest", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("block"))
+        .join(sets.select("digest", "node", "items"), "digest")
+        .select("node", "items", "block")
+    )
+
+
+def _shared_items(row: np.ndarray, items: np.ndarray, rows: int) -> np.ndarray:
+    """How many items each two of ``rows`` sets have in common."""
+    _, column, seen = np.unique(items, return_inverse=True, return_counts=True)
+    column = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((rows, rows), np.float32)
+    for first in range(0, int((seen > 1).sum()), 4096):
+        start, end = np.searchsorted(column, (first, first + 4096))
+        has = np.zeros((rows, 4096), np.float32)
+        has[row[start:end], column[start:end] - first] = 1
+        shared += has @ has.T
+    return shared.astype(np.int64)
+
+
+def _links_in_block(nodes: np.ndarray, sets: pa.ListArray) -> pa.RecordBatch:
+    """Links (a, b) that join all linked ``nodes``, at most one for each."""
+    sizes = np.diff(np.asarray(sets.offsets))
+    row = np.repeat(np.arange(len(nodes)), sizes)
+    shared = _shared_items(row, np.asarray(sets.flatten()), len(nodes))
+    a, b = np.nonzero(np.triu(100 * shared >= PERCENT * (sizes[:, None] + sizes - shared), 1))
+    least = smallest_reachable(a, b, nodes)
+    joined = least < nodes
+    return pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(least[joined])], ["a", "b"])
+
+
+def _compare_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[pa.RecordBatch] = []
+
+    def links() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        return _links_in_block(np.asarray(rows["node"]), rows["items"].chunk(0))
+
+    for batch in batches:
+        block = np.asarray(batch.column("block"))
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and end > start and held[0].column("block")[0].as_py() != block[start]:
+                yield links()
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield links()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -177,8 +242,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         first.withColumnRenamed("doc_id", "b"), "digest"
     ).select("a", "b")
     found = stored(copies.where("a <> b").union(_linked(to_hub, classes, docs, shingle_words)), "found")
-    rest = _apart(buckets.drop("hub"), connected_components(found))
-    components = connected_components(found.union(_linked(rest, classes, docs, shingle_words)))
+    members = stored(_open_members(buckets, connected_components(found)), "open")
+    blocks = _in_blocks(members, _sets_of(members.select("digest").distinct(), classes, docs, shingle_words))
+    rest = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, "a long, b long")
+    components = connected_components(found.union(rest))
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",
