@@ -7,13 +7,13 @@ of copies costs one member.  Links are found in two passes:
 
 1. every set against one hub, the least member of its buckets, by signature and
    then on the full sets;
-2. the buckets whose members the links found so far leave in different
-   components: their full sets are compared inside tasks, in blocks of bounded
-   size, and only a spanning forest of the links leaves a task.
+2. the buckets whose members are not all linked with one hub: their full sets
+   are compared inside tasks, in blocks of bounded size, and only a spanning
+   forest of the links leaves a task.
 
 So no pairs are written, neither of a large group of copies nor of a family of
 edited texts below the threshold.  The second pass loses no link, because the
-members of a bucket that it leaves out are already in one component.
+members of a bucket that it leaves out are already linked through their hub.
 
 At a similarity of 0.8, a pair shares no bucket with probability
 ``(1 - 0.8**ROWS)**BANDS``, about 3 in a million.
@@ -144,13 +144,13 @@ def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) ->
     )
 
 
-def _open_members(buckets: DataFrame, components: DataFrame) -> DataFrame:
-    """key and digest of the members of buckets that hold more than one
-    component."""
-    labelled = buckets.join(components, F.col("doc_id") == F.col("node"), "left").select(
-        "key", "digest", F.coalesce("component", "doc_id").alias("component")
+def _open_members(buckets: DataFrame, hub_links: DataFrame) -> DataFrame:
+    """key and digest of the members of buckets that are not all linked with
+    one hub; ``hub_links`` has at most one link (a, b) for each node a."""
+    labelled = buckets.join(hub_links, F.col("doc_id") == F.col("a"), "left").select(
+        "key", "digest", F.coalesce("b", "doc_id").alias("linked")
     )
-    spans = labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    spans = labelled.groupBy("key").agg(F.min("linked").alias("least"), F.max("linked").alias("most"))
     return labelled.join(spans.where("least < most"), "key").select("key", "digest")
 
 
@@ -241,11 +241,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     copies = sets.select("digest", F.col("doc_id").alias("a")).join(
         first.withColumnRenamed("doc_id", "b"), "digest"
     ).select("a", "b")
-    found = stored(copies.where("a <> b").union(_linked(to_hub, classes, docs, shingle_words)), "found")
-    members = stored(_open_members(buckets, connected_components(found)), "open")
+    hub_links = stored(_linked(to_hub, classes, docs, shingle_words), "hub-links")
+    members = stored(_open_members(buckets, hub_links), "open")
     blocks = _in_blocks(members, _sets_of(members.select("digest").distinct(), classes, docs, shingle_words))
     rest = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, "a long, b long")
-    components = connected_components(found.union(rest))
+    components = connected_components(copies.where("a <> b").union(hub_links).union(rest))
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id",
         "n_shingles",
