@@ -31,6 +31,9 @@ _TOKEN = re.compile(
 )
 #: Elements whose content is no text of the page.
 SILENT = frozenset("head script style noscript template textarea select button svg math iframe object canvas video audio title".split())
+#: Of these, the ones that reach to the end of a page if they are not closed, and those that ``/>`` closes.
+RAW = frozenset("script style noscript template textarea title".split())
+DRAWN = frozenset("svg math".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split()
 )
@@ -61,28 +64,50 @@ SAME_PARENT = 1.0
 @dataclass
 class Element:
     tag: str
-    cue: float
+    own: float
+    named: bool = False
+    above: Element | None = None
     number: int = 0
+    size: int = 0
+    cue: float | None = None
+
+    def settle(self, page_size: int) -> float:
+        """The cue for the element's text, its own or inherited.
+
+        Names such as ``with-sidebar`` or ``social`` also stand on wrappers of
+        the whole page.  A name therefore counts only for an element with less
+        than half of the page's text.
+        """
+        if self.cue is None:
+            above = self.above.settle(page_size) if self.above else 0.0
+            wraps = self.named and 2 * self.size >= page_size
+            own = 0.0 if wraps or (self.tag == "header" and above == CONTENT) else self.own
+            self.cue = min(above, own) if min(above, own) < 0 else max(above, own)
+        return self.cue
 
 
 @dataclass
 class Block:
     parent: int
-    cue: float
+    element: Element
     heading: bool
+    cue: float = 0.0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
 @lru_cache(maxsize=4096)
-def element_cue(tag: str, attributes: str) -> float:
-    """What an element says about its text: boilerplate, content or nothing."""
-    names = {w.lower() for m in _NAMES.finditer(attributes) for w in _WORD.findall(m[1] or m[2] or m[3] or "")}
+def element_cue(tag: str, attributes: str) -> tuple[float, bool]:
+    """What an element says about its text (boilerplate, content or nothing),
+    and whether it is boilerplate only by a name that wrappers also have."""
+    values = " ".join(m[1] or m[2] or m[3] or "" for m in _NAMES.finditer(attributes))
+    names = {w.lower() for w in _WORD.findall(values)}
     bad, good = not names.isdisjoint(BOILERPLATE_NAMES), not names.isdisjoint(CONTENT_NAMES)
     if tag in BOILERPLATE_TAGS or (bad and not good) or "comment" in names or "comments" in names:
-        return BOILERPLATE
-    return CONTENT if tag in CONTENT_TAGS or (good and not bad) else 0.0
+        comments = any(value.startswith("comment") for value in values.lower().split())
+        return BOILERPLATE, tag not in BOILERPLATE_TAGS and not comments
+    return (CONTENT if tag in CONTENT_TAGS or (good and not bad) else 0.0), False
 
 
 class _Reader:
@@ -100,7 +125,7 @@ class _Reader:
                 return
             top = self.open[-1]
             parent = self.open[-2] if top.tag in ("p", "li", *HEADINGS) and len(self.open) > 1 else top
-            self.block = Block(parent.number, top.cue, top.tag in HEADINGS)
+            self.block = Block(parent.number, top, top.tag in HEADINGS)
             self.blocks.append(self.block)
         self.block.parts.append(raw)
         if self.links:
@@ -112,7 +137,7 @@ class _Reader:
             return
         if tag == "a":
             self.links = 1
-        cue = element_cue(tag, attributes) if tag not in ("html", "body") else 0.0
+        cue, named = element_cue(tag, attributes) if tag not in ("html", "body") else (0.0, False)
         if tag in VOID:
             self.block = self.block if tag in ("img", "wbr", "input") else None
             return
@@ -123,11 +148,8 @@ class _Reader:
             self._close(group, {"ul", "ol", "dl", "table"} - group)
         if tag not in INLINE and self.open[-1].tag == "p":
             self.open.pop()
-        above = self.open[-1].cue
-        if tag == "header" and above == CONTENT:
-            cue = 0.0
         self.elements += 1
-        self.open.append(Element(tag, min(above, cue) if min(above, cue) < 0 else max(above, cue), self.elements))
+        self.open.append(Element(tag, cue, named, self.open[-1], self.elements))
 
     def _close(self, tags: set[str], fence: set[str]) -> None:
         for k in range(len(self.open) - 1, 0, -1):
@@ -156,14 +178,23 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if match[1] or match[4]:
             reader.end(tag)
+        elif tag in DRAWN and (match[3] or match[6] or "").endswith("/"):
+            continue
         elif tag in SILENT:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*+>", re.I).search(html, at)
-            at = close.end() if close else (at if tag == "head" else len(html))
+            at = close.end() if close else (len(html) if tag in RAW else at)
         else:
             reader.start(tag, match[3] or match[6] or "")
     reader.text(html[at:])
     for block in reader.blocks:
         block.text = " ".join(unescape("".join(block.parts)).split())
+        element = block.element
+        while element:
+            element.size += len(block.text)
+            element = element.above
+    page_size = reader.open[0].size
+    for block in reader.blocks:
+        block.cue = block.element.settle(page_size)
     return [b for b in reader.blocks if b.text]
 
 

@@ -4,10 +4,11 @@ from itertools import product
 from random import Random
 
 import numpy as np
+import pytest
 
 from accesslens.llm.cut import cut_labels
 from accesslens.llm.embeddings import near_duplicate_vectors
-from accesslens.llm.main_text import extract_main_text
+from accesslens.llm.main_text import extract_main_text, leaning, main_text, page_blocks
 
 PAGE = """<html><head><title>T</title><script>var x="</p>";</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><nav><a href=/>Home</a></nav><article><h1>A title</h1><p><b>First &amp; long
@@ -22,6 +23,37 @@ def test_main_text_keeps_the_article_only(spark):
     assert found == {1: "A title\nFirst & long paragraph of this article.\nShort.\nEnd.", 2: "", 3: ""}
 
 
+ARTICLE = "<article><header><h1>A title</h1></header><p>First long paragraph of this article, with many words in it.</p><p>{}End.</p></article>"
+TEXT = "A title\nFirst long paragraph of this article, with many words in it.\nEnd."
+
+
+@pytest.mark.parametrize("name", ["layout with-sidebar", "page-wrapper navigation-top", "container social", "post-comments-enabled", "form-of-government"])
+def test_named_wrappers_keep_their_article(name):
+    side = '<div class="sidebar"><div><p>Read these other pages too.</p></div></div><div class="comments"><p>I liked it.</p></div>'
+    long = "One more paragraph with quite a number of words to read. " * 3
+    for article, text in ((ARTICLE.format(""), TEXT), (f"<div><p>{long}</p><p>{long}</p></div>", f"{long.strip()}\n{long.strip()}")):
+        assert main_text(f'<body><nav>Home</nav><div class="{name}">{article}{side}</div></body>') == text
+
+
+@pytest.mark.parametrize("element", ['<svg class="i"/>', '<svg class="i"><path d="M0"/></svg>', "<button>", "<math/>"])
+def test_elements_without_an_end_do_not_end_the_page(element):
+    assert main_text(ARTICLE.format(element)) == TEXT
+
+
+def test_the_cut_overrules_a_single_block():
+    page = f"<div>{'<p>A long paragraph with quite a number of words in it.</p>' * 2}<p>Why?</p>{'<p>Another long paragraph with quite a number of words.</p>' * 2}</div>"
+    why = next(b for b in page_blocks(page) if b.text == "Why?")
+    assert leaning(why, False) < 0 and "Why?" in main_text(page)
+
+
+def test_long_repeated_and_missing_pages(spark):
+    long = f"<article>{'<p>One more paragraph with several words.</p>' * 20_000}</article>"
+    pages = spark.createDataFrame([(1, "u", long), (1, "u", long), (2, None, None)], "page_id long, url string, html string")
+    texts = sorted(r.text for r in extract_main_text(pages).collect())
+    assert texts == ["", *["\n".join(["One more paragraph with several words."] * 20_000)] * 2]
+    assert extract_main_text(pages.where("false")).count() == 0
+
+
 def test_cut_has_the_least_cost():
     rng = Random(1)
     for _ in range(300):
