@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -43,6 +45,8 @@ TRAINING_STEPS = 220
 WINDOW = 64
 STEP = 32
 MARGIN = 24
+#: Long stretches are decoded in parts of so many characters, with an overlap on both sides.
+PART, OVERLAP = 2048, 128
 
 
 class Span(NamedTuple):
@@ -208,16 +212,26 @@ def _stretch_scores(tagger: Tagger, codes: list[np.ndarray]) -> list[np.ndarray]
 
 
 def _paths(tagger: Tagger, scores: list[np.ndarray]) -> list[np.ndarray]:
-    """Best tag paths, for stretches of similar length at a time."""
-    order, out = sorted(range(len(scores)), key=lambda k: len(scores[k])), [np.zeros(0, np.int64)] * len(scores)
+    """Best tag paths, for parts of similar length at a time.
+
+    A long stretch is decoded in parts, each with some of its neighbours'
+    characters, so memory does not grow with the longest stretch.
+    """
+    parts = [(k, s) for k, rows in enumerate(scores) for s in range(0, len(rows), PART)]
+    span = lambda k, s: (max(0, s - OVERLAP), min(len(scores[k]), s + PART + OVERLAP))
+    order = sorted(parts, key=lambda part: span(*part)[1] - span(*part)[0])
+    out = [np.zeros(len(rows), np.int64) for rows in scores]
     for at in range(0, len(order), 256):
-        part = order[at : at + 256]
-        padded = np.zeros((len(part), len(scores[part[-1]]), tagger.tags), np.float32)
+        group = order[at : at + 256]
+        low, high = span(*group[-1])
+        padded = np.zeros((len(group), high - low, tagger.tags), np.float32)
         padded[:, :, 1:] = -1e4
-        for row, k in zip(padded, part):
-            row[: len(scores[k])] = scores[k]
-        for k, path in zip(part, tagger.best_path(padded)):
-            out[k] = path[: len(scores[k])]
+        for row, (k, s) in zip(padded, group):
+            start, end = span(k, s)
+            row[: end - start] = scores[k][start:end]
+        for (k, s), path in zip(group, tagger.best_path(padded)):
+            own = out[k][s : s + PART]
+            own[:] = path[s - span(k, s)[0] :][: len(own)]
     return out
 
 
@@ -240,7 +254,9 @@ def all_spans(tagger: Tagger, texts: list[str]) -> list[tuple[list[Span], list[S
     """Rule matches, and those with the tagger's added, for each text."""
     out = []
     for rules, seen in zip(map(rule_spans, texts), tagged_spans(tagger, texts)):
-        added = [s for s in seen if all(s.end <= r.start or r.end <= s.start for r in rules)]
+        by_start = sorted(rules, key=lambda r: r.start)
+        starts, reach = [r.start for r in by_start], [-1, *accumulate((r.end for r in by_start), max)]
+        added = [s for s in seen if reach[bisect_left(starts, s.end)] <= s.start]
         out.append((rules, sorted(rules + added, key=lambda s: (KINDS.index(s.kind), s.start))))
     return out
 
@@ -266,9 +282,12 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
 
 def masked(text: str, spans: list[Span]) -> str:
     """``text`` with ``<KIND>`` for each span; of overlapping spans, the one
-    that starts first names the whole."""
+    that starts first names the whole.  An address takes along the letters
+    beyond ASCII, and what they belong to, in front of it."""
     out, done = [], 0
     for kind, start, end in sorted(spans, key=lambda s: (s.start, -s.end)):
+        while kind == "email" and start > done and (text[start - 1].isalnum() or text[start - 1] in "._%+-"):
+            start -= 1
         if start >= done:
             out += [text[done:start], f"<{kind.upper()}>"]
         done = max(done, end)
