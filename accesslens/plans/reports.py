@@ -10,11 +10,13 @@ by name.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.functions.columns import minute_of
-from accesslens.operators import clients, endpoints, files, flatten, incidents, models, quality, repair, sessions, traffic, visitors
+from accesslens.operators import clients, endpoints, files, flatten, incidents, models, quality, repair, sessions, sharing, traffic, visitors
 from accesslens.plans import views
 from accesslens.schema import CLEAN_COLUMNS
 from accesslens.session import scratch_path
@@ -386,6 +388,15 @@ def compact_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(access_log(spark, tables_dir).schema).parquet(out)
 
 
+def pseudonymized_clean_copy(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """Write a copy of the clean table for others.  Without a ``key``, one is
+    drawn and forgotten, so no later copy can be linked with this one."""
+    out = scratch_path(spark, "pseudonymized_clean")
+    logs = _logs(spark, tables_dir)
+    sharing.pseudonymized(logs, key or secrets.token_bytes(32)).write.parquet(out)
+    return spark.read.schema(logs.schema).parquet(out)
+
+
 def partition_clean_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = scratch_path(spark, "clean_by_date")
     sinks.write_by_event_date(_logs(spark, tables_dir), out)
