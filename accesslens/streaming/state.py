@@ -1,33 +1,27 @@
-"""Stateful streaming jobs over the clean table, and the merge tables they keep.
+"""Stateful streaming jobs over the clean table, and the tables they keep.
 
 Late rows are never dropped by these jobs except where a lateness limit is
 the point (``traffic_with_watermark``): the clean table is append-only and
 rows may land hours after their event, so an old minute must still change.
 
-Merge tables
-------------
-A :class:`MergeTable` is a folder of versions, ``v=<batch id>-<attempt>``,
-plus a small version log.  Each micro-batch of ``foreachBatch`` reads the last
-version committed *before* its batch id, merges its own rows into it and
-writes the result as the version of its batch id, then logs the version.  A
-batch that is replayed after a failure therefore rebuilds the same version
-from the same base instead of counting twice, and readers only ever see a
-fully written version.  These tables have one row per minute or window, so
-rewriting them per batch is cheap next to reading the batch; Spark's own state
-store keeps the running aggregates of the stateful operators, checkpointed with
-the query.
-
-Tables that grow with files or visitors are kept as a :class:`PartsTable`: a
-batch only adds its own rows, and readers combine them.
+Each micro-batch appends what it learned to a plain Parquet table, and readers
+combine the rows of a key.  So a batch costs what its own rows cost, however
+long the history is.  A batch that runs again after a failure appends the same
+rows again, which must not count twice.  There are two ways to that end:
+
+* Running totals and extremes (alerts, sliding counts, file facts): readers take
+  the largest value, and a repeated row changes nothing.
+* Sums of one batch (minute rollup, session chunks): rows carry the id of their
+  batch, and readers take one row per key and batch before they add up.
+
+The rows keep their meaning in any copy, so many small files can be rewritten
+into fewer like those of any other Parquet table.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
@@ -40,19 +34,12 @@ from pyspark.sql.types import (
 )
 
 from accesslens.functions.columns import endpoint_family, error_count, minute_of
+from accesslens.operators.files import CREATED_PREFIX, LOG_PREFIX, LOG_SUFFIX, REMOVED_PREFIX
 from accesslens.operators.sessions import chunk_sessions, session_rows, sessions_from_chunks
 from accesslens.schema import CLEAN_SCHEMA
 from accesslens.session import use_utc
 from accesslens.streaming.pipeline import MAX_FILE_AGE
 
-_VERSION_SCHEMA = StructType(
-    [
-        StructField("version", LongType()),
-        StructField("committed_at", TimestampNTZType()),
-        StructField("folder", StringType()),
-        StructField("whole", BooleanType()),
-    ]
-)
 _TYPES = {"TS": TimestampNTZType(), "BIGINT": LongType(), "STRING": StringType(), "BOOL": BooleanType()}
 
 
@@ -66,127 +53,36 @@ def _schema(*fields: tuple[str, object]) -> StructType:
 _VISITOR = _schema(("ip_address", "STRING"), ("ua_null", "BOOL"), ("ua", "STRING"))
 
 
-class MergeTable:
-    """A versioned table rewritten once per micro-batch.
+def _stored(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
+    """The rows of all batches so far; none before the first batch."""
+    use_utc(spark)
+    try:
+        return spark.read.schema(schema).parquet(table_dir)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
-    Every attempt at a version writes a new, uniquely named folder and then
-    logs it; nothing is overwritten or deleted.  Readers take the latest
-    logged attempt of the highest version, so a replayed batch supersedes
-    its earlier attempt.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _log(self) -> str:
-        return f"{self.path}/_versions"
-
-    def _latest(self, before: int | None = None):
-        try:
-            log = self.spark.read.schema(_VERSION_SCHEMA).json(self._log())
-        except AnalysisException as err:
-            if err.getCondition() == "PATH_NOT_FOUND":
-                return None  # no version written yet
-            raise
-        if before is not None:
-            log = log.where(F.col("version") < F.lit(before))
-        return log.agg(F.max(F.struct("version", "committed_at", "folder")).alias("v")).first()["v"]
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        latest = self._latest(before)
-        return None if latest is None else latest["version"]
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest committed version (or the last one before a batch id);
-        an empty table when none exists."""
-        latest = self._latest(before)
-        if latest is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{latest['folder']}")
-
-    def commit(self, df: DataFrame, version: int, whole: bool = False) -> str:
-        """Write and log one attempt at a version; returns its folder."""
-        folder = f"v={version:012d}-{uuid.uuid4().hex}"
-        df.select(*self.schema.names).write.mode("errorifexists").parquet(f"{self.path}/{folder}")
-        entry = self.spark.range(1).select(
-            F.lit(version).cast("long").alias("version"),
-            F.current_timestamp().cast("timestamp_ntz").alias("committed_at"),
-            F.lit(folder).alias("folder"),
-            F.lit(whole).alias("whole"),
-        )
-        entry.coalesce(1).write.mode("append").json(self._log())
-        return folder
-
-    def merge_sums(self, partial: DataFrame, version: int, keys: list[str], combine: dict[str, Callable]) -> None:
-        """Insert new keys and combine existing ones (NULL is a key)."""
-        base = self.read(before=version)
-        merged = base.unionByName(partial.select(*self.schema.names)).groupBy(*keys).agg(
-            *[fn(F.col(c)).alias(c) for c, fn in combine.items()]
-        )
-        self.commit(merged, version)
-
-    def replace_keys(
-        self, changed: DataFrame, version: int, keys: list[str], keep: Column | None = None
-    ) -> None:
-        """Replace rows whose keys changed (NULL-safe); keep only changed rows
-        that satisfy ``keep``."""
-        base = self.read(before=version)
-        ch = changed.select(*self.schema.names)
-        cond = None
-        for k in keys:
-            c = base[k].eqNullSafe(ch[k])
-            cond = c if cond is None else cond & c
-        kept = base.join(ch.select(*keys), cond, "left_anti")
-        new = ch if keep is None else ch.where(keep)
-        self.commit(kept.unionByName(new), version)
-
-
-class PartsTable(MergeTable):
-    """A table to which each micro-batch adds one part.
-
-    What a batch writes depends on the batch, not on history.  A replayed
-    batch adds another attempt at its part, and readers take the last one.
-    """
+def append_sums(sums: DataFrame, batch_id: int, table_dir: str) -> None:
+    """Append the sums of one batch, one row per key."""
+    sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table_dir)
 
-    def add(self, rows: DataFrame, batch_id: int, whole: bool = False) -> DataFrame:
-        """Write ``rows`` as the part of a batch and read them back.  A
-        ``whole`` part stands for all parts up to its batch."""
-        folder = self.commit(rows, batch_id, whole)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
-
-    def parts(self) -> DataFrame:
-        """The rows of all parts, with the ``version`` (batch id) of each."""
-        if self.latest_version() is None:
-            return self.spark.createDataFrame([], StructType([*self.schema.fields, StructField("version", LongType())]))
-        log = self.spark.read.schema(_VERSION_SCHEMA).json(self._log())
-        start = log.where("whole").agg(F.max("version")).first()[0]
-        if start is not None:
-            log = log.where((F.col("version") > start) | ((F.col("version") == start) & F.col("whole")))
-        chosen = log.groupBy("version").agg(F.max_by("folder", "committed_at").alias("folder"))
-        stored = self.spark.read.schema(StructType([*self.schema.fields, StructField("v", StringType())]))
-        return (
-            stored.parquet(self.path)
-            .join(chosen.select("version", F.substring("folder", 3, 80).alias("v")), "v")
-            .select(*self.schema.names, "version")
-        )
 
-    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Put one part in place of all parts so far.  Older files stay for
-        readers that have begun; ``combine`` turns parts into rows that can
-        be combined again."""
-        latest = self.latest_version()
-        if latest is not None:
-            self.add(combine(self.parts().where(F.col("version") <= latest)), latest, whole=True)
+def sums_once(spark: SparkSession, table_dir: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """What :func:`append_sums` stored, each batch once however often it ran."""
+    stored = _stored(spark, table_dir, StructType([*schema.fields, StructField("batch_id", LongType())]))
+    return stored.dropDuplicates([*keys, "batch_id"]).drop("batch_id")
 
 
-def _combined(parts: DataFrame, keys: list[str], combine: dict[str, Callable]) -> DataFrame:
-    return parts.groupBy(*keys).agg(*[fn(F.col(c)).alias(c) for c, fn in combine.items()])
+def append_totals(changed: DataFrame, table_dir: str) -> None:
+    """Append the running totals that a batch changed.  They come in as many
+    partitions as the state has; rebalancing joins them into few files."""
+    changed.hint("rebalance").write.mode("append").parquet(table_dir)
 
 
-def _total(c: Column) -> Column:
-    return F.sum(c).cast("bigint")
+def _total(name: str):
+    return F.sum(name).cast("bigint").alias(name)
 
 
 def clean_stream(spark: SparkSession, clean_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -232,20 +128,20 @@ def minute_partials(logs: DataFrame) -> DataFrame:
 
 
 def start_minute_rollup(
-    spark: SparkSession, source: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
+    source: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Merge each micro-batch's per-minute sums into the rollup table."""
-    table = MergeTable(spark, table_dir, MINUTE_ROLLUP_SCHEMA)
-    combine = {c: (lambda col: F.sum(col).cast("bigint")) for c in MINUTE_ROLLUP_SCHEMA.names[1:]}
+    """Add each micro-batch's per-minute sums to the rollup table."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_sums(minute_partials(batch), batch_id, ["minute"], combine)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_sums(minute_partials(batch), batch_id, table_dir)
 
-    return _foreach(source, merge, checkpoint, trigger)
+    return _foreach(source, add, checkpoint, trigger)
 
 
 def read_minute_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
-    return MergeTable(spark, table_dir, MINUTE_ROLLUP_SCHEMA).read()
+    """One row per minute over all batches, late rows included."""
+    sums = sums_once(spark, table_dir, MINUTE_ROLLUP_SCHEMA, ["minute"])
+    return sums.groupBy("minute").agg(*[_total(c) for c in MINUTE_ROLLUP_SCHEMA.names[1:]])
 
 
 # ------------------------------------------------------ error-rate alerts
@@ -253,37 +149,30 @@ def read_minute_rollup(spark: SparkSession, table_dir: str) -> DataFrame:
 ALERT_SCHEMA = _schema(("minute", "TS"), ("total_requests", "BIGINT"), ("error_count", "BIGINT"))
 
 
-def start_error_rate_alerts(
-    spark: SparkSession,
-    source: DataFrame,
-    table_dir: str,
-    checkpoint: str,
-    threshold_pct: int = 20,
-    min_requests: int = 20,
-    trigger: dict = AVAILABLE_NOW,
+def start_error_rate_counts(
+    source: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Per-minute error counts kept in the streaming state store (update
-    mode, no watermark: late rows still count); minutes whose counts change
-    are re-checked and the alert table keeps exactly the minutes over the
-    threshold."""
+    """Per-minute request and error counts, kept in the streaming state store
+    (update mode, no watermark: late rows still count).  Each batch stores the
+    new counts of the minutes it changed."""
     counts = (
         source.where(F.col("event_timestamp").isNotNull())
         .groupBy(minute_of("event_timestamp").alias("minute"))
         .agg(F.count(F.lit(1)).alias("total_requests"), error_count().alias("error_count"))
     )
-    table = MergeTable(spark, table_dir, ALERT_SCHEMA)
-    over = (F.col("total_requests") >= F.lit(min_requests)) & (
-        F.lit(100) * F.col("error_count") > F.lit(threshold_pct) * F.col("total_requests")
-    )
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        table.replace_keys(changed, batch_id, ["minute"], keep=over)
-
-    return _foreach(counts, update, checkpoint, trigger, "update")
+    return _foreach(counts, lambda changed, _: append_totals(changed, table_dir), checkpoint, trigger, "update")
 
 
-def read_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return MergeTable(spark, table_dir, ALERT_SCHEMA).read()
+def read_alerts(spark: SparkSession, table_dir: str, threshold_pct: int = 20, min_requests: int = 20) -> DataFrame:
+    """The minutes whose counts so far are over the threshold.  Counts only
+    grow, so the largest are the newest."""
+    newest = _stored(spark, table_dir, ALERT_SCHEMA).groupBy("minute").agg(
+        F.max("total_requests").alias("total_requests"), F.max("error_count").alias("error_count")
+    )
+    return newest.where(
+        (F.col("total_requests") >= F.lit(min_requests))
+        & (F.lit(100) * F.col("error_count") > F.lit(threshold_pct) * F.col("total_requests"))
+    )
 
 
 # ------------------------------------------------- sliding family counts
@@ -294,7 +183,6 @@ SLIDING_SCHEMA = _schema(
 
 
 def start_sliding_family_counts(
-    spark: SparkSession,
     source: DataFrame,
     table_dir: str,
     checkpoint: str,
@@ -316,16 +204,13 @@ def start_sliding_family_counts(
             "request_count",
         )
     )
-    table = MergeTable(spark, table_dir, SLIDING_SCHEMA)
-
-    def update(changed: DataFrame, batch_id: int) -> None:
-        table.replace_keys(changed, batch_id, ["window_start", "family"])
-
-    return _foreach(counts, update, checkpoint, trigger, "update")
+    return _foreach(counts, lambda changed, _: append_totals(changed, table_dir), checkpoint, trigger, "update")
 
 
 def read_sliding_family_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return MergeTable(spark, table_dir, SLIDING_SCHEMA).read()
+    """One row per window and family.  Counts only grow, so the largest is the newest."""
+    stored = _stored(spark, table_dir, SLIDING_SCHEMA)
+    return stored.groupBy(*SLIDING_SCHEMA.names[:3]).agg(F.max("request_count").alias("request_count"))
 
 
 # ----------------------------------------------- traffic with a watermark
@@ -372,163 +257,114 @@ def start_traffic_with_watermark(
 CHUNK_SCHEMA = _schema(
     ("vkey", _VISITOR),
     ("minute", "TS"),
-    ("ip_address", "STRING"),
-    ("user_agent", "STRING"),
     ("first_ts", "TS"),
     ("last_ts", "TS"),
     ("requests", "BIGINT"),
     ("error_count", "BIGINT"),
 )
-SESSION_SCHEMA = _schema(
-    ("vkey", _VISITOR),
-    ("ip_address", "STRING"),
-    ("user_agent", "STRING"),
-    ("session_start", "TS"),
-    ("session_end", "TS"),
-    ("requests", "BIGINT"),
-)
 
 
-_CHUNK_FACTS = {
-    "ip_address": F.first,
-    "user_agent": F.first,
-    "first_ts": F.min,
-    "last_ts": F.max,
-    "requests": _total,
-    "error_count": _total,
-}
+def session_partials(logs: DataFrame) -> DataFrame:
+    """The (visitor, minute) chunks of a batch of clean rows."""
+    return session_rows(logs).groupBy("vkey", "minute").agg(
+        F.min("event_timestamp").alias("first_ts"),
+        F.max("event_timestamp").alias("last_ts"),
+        F.count(F.lit(1)).alias("requests"),
+        error_count().alias("error_count"),
+    )
 
 
 def start_sessions(
-    spark: SparkSession, source: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
+    source: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
-    """Visitor sessions kept current from the stream.
+    """Keep what visitor sessions are made of current from the stream.
 
     Each batch folds its rows into (visitor, minute) chunks and adds them to
-    a chunk table; a chunk spans less than the inactivity gap, so it lies in
-    one session.  The sessions of the visitors the batch touched are then
-    recomputed from all their chunks and take the place of their old
-    sessions, so a late row can split, join or extend sessions.  A hot visitor costs at most one
-    chunk per active minute, whatever its request count.
+    the table.  A hot visitor costs at most one row per active minute and
+    batch, whatever its request count.
     """
-    chunks = PartsTable(spark, f"{table_dir.rstrip('/')}/chunks", CHUNK_SCHEMA)
-    sessions = PartsTable(spark, f"{table_dir.rstrip('/')}/sessions", SESSION_SCHEMA)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        rows = session_rows(batch)
-        partial = rows.groupBy("vkey", "minute").agg(
-            F.first("ip_address").alias("ip_address"),
-            F.first("user_agent").alias("user_agent"),
-            F.min("event_timestamp").alias("first_ts"),
-            F.max("event_timestamp").alias("last_ts"),
-            F.count(F.lit(1)).alias("requests"),
-            error_count().alias("error_count"),
-        )
-        touched = chunks.add(partial, batch_id).select("vkey").distinct()
-        visitor_chunks = _combined(
-            chunks.parts().join(touched, "vkey", "left_semi"), ["vkey", "minute"], _CHUNK_FACTS
-        )
-        sessions.add(sessions_from_chunks(chunk_sessions(visitor_chunks)), batch_id)
 
-    return _foreach(source, update, checkpoint, trigger)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_sums(session_partials(batch), batch_id, table_dir)
 
-
-def read_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The sessions of every visitor as of the last batch that touched them."""
-    parts = PartsTable(spark, f"{table_dir.rstrip('/')}/sessions", SESSION_SCHEMA).parts()
-    newest = parts.groupBy("vkey").agg(F.max("version").alias("version"))
-    return parts.join(newest, ["vkey", "version"], "left_semi").select(*SESSION_SCHEMA.names[1:])
+    return _foreach(source, add, checkpoint, trigger)
 
 
-def compact_session_chunks(spark: SparkSession, table_dir: str) -> None:
-    """Combine the chunk parts of all batches so far into one."""
-    chunks = PartsTable(spark, f"{table_dir.rstrip('/')}/chunks", CHUNK_SCHEMA)
-    chunks.compact(lambda parts: _combined(parts, ["vkey", "minute"], _CHUNK_FACTS))
+def read_sessions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The sessions of every visitor as of the last batch.  They are cut when
+    read, so a late row can split, join or extend them."""
+    keys = ["vkey", "minute"]
+    chunks = sums_once(spark, table_dir, CHUNK_SCHEMA, keys).groupBy(*keys).agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), _total("requests"), _total("error_count")
+    )
+    sessions = sessions_from_chunks(chunk_sessions(chunks))
+    return sessions.select("ip_address", "user_agent", "session_start", "session_end", "requests")
 
 
 # ------------------------------------------------------ pending file monitor
 
-FILE_STATE_SCHEMA = _schema(
+FILE_FACTS_SCHEMA = _schema(
     ("object_key", "STRING"),
     ("first_created", _schema(("event_time", "TS"), ("message_id", "STRING"), ("size_bytes", "BIGINT"))),
     ("last_created", "TS"),
     ("removed_at", "TS"),
-    ("loads", "BIGINT"),
+    ("loaded", "BOOL"),
 )
 
 
-_FILE_FACTS = {"first_created": F.min, "last_created": F.max, "removed_at": F.max, "loads": _total}
+def file_facts(rows: DataFrame) -> DataFrame:
+    """What is known of each file.  These are extremes only, so facts can be
+    combined again, and repeated ones change nothing."""
+    return rows.groupBy("object_key").agg(
+        F.min("first_created").alias("first_created"),
+        F.max("last_created").alias("last_created"),
+        F.max("removed_at").alias("removed_at"),
+        F.max("loaded").alias("loaded"),
+    )
 
 
 def start_pending_file_monitor(
-    spark: SparkSession,
-    events: DataFrame,
-    loads: DataFrame,
-    table_dir: str,
-    checkpoint: str,
-    trigger: dict = AVAILABLE_NOW,
+    events: DataFrame, loads: DataFrame, table_dir: str, checkpoint: str, trigger: dict = AVAILABLE_NOW
 ) -> StreamingQuery:
     """Per-file notification and load facts kept from two streams.
 
     Redelivered notifications are dropped by ``message_id`` within each
-    micro-batch; the surviving facts of both streams
-    are added per object key, and the pending set is a filter over their
-    combination, one row per file.
+    micro-batch.  One that lands in a later batch repeats known facts, so
+    no streaming state is needed and no event is dropped for lateness.
     """
-    from accesslens.operators.files import CREATED_PREFIX, REMOVED_PREFIX
-
-    null_ts = F.lit(None).cast("timestamp_ntz")
     created = F.col("event_name").startswith(CREATED_PREFIX)
-    # Redelivered messages are dropped by id inside each micro-batch, which
-    # needs no state.  A redelivery that lands in a later batch cannot change
-    # the merged facts either: they are minima, maxima and load counts, and
-    # notifications add no loads.  So no event is ever dropped for lateness.
-    deduped = events.where(F.col("object_key").isNotNull())
-    ev = deduped.select(
+    notices = events.where(F.col("object_key").isNotNull()).select(
         "object_key",
         "message_id",
         F.when(created, F.struct("event_time", "message_id", "size_bytes")).alias("first_created"),
         F.when(created, F.col("event_time")).alias("last_created"),
         F.when(F.col("event_name").startswith(REMOVED_PREFIX), F.col("event_time")).alias("removed_at"),
-        F.lit(0).cast("bigint").alias("loads"),
-    )
-    ld = loads.select(
-        "object_key",
-        F.lit(None).cast("string").alias("message_id"),
-        F.lit(None).cast(FILE_STATE_SCHEMA["first_created"].dataType).alias("first_created"),
-        null_ts.alias("last_created"),
-        null_ts.alias("removed_at"),
-        F.lit(1).cast("bigint").alias("loads"),
+        F.lit(False).alias("loaded"),
     )
-    table = PartsTable(spark, table_dir, FILE_STATE_SCHEMA)
+    loaded = loads.select("object_key", F.lit(True).alias("loaded"))
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        notices = batch.where(F.col("message_id").isNotNull()).dropDuplicates(["message_id"])
-        batch = notices.unionByName(batch.where(F.col("message_id").isNull()))
-        table.add(_combined(batch, ["object_key"], _FILE_FACTS), batch_id)
+    def add(batch: DataFrame, _: int) -> None:
+        named = F.col("message_id").isNotNull()
+        once = batch.where(named).dropDuplicates(["message_id"]).unionByName(batch.where(~named))
+        file_facts(once).write.mode("append").parquet(table_dir)
 
-    return _foreach(ev.unionByName(ld), update, checkpoint, trigger)
-
-
-def compact_file_facts(spark: SparkSession, table_dir: str) -> None:
-    """Combine the parts of all batches so far into one row per file."""
-    table = PartsTable(spark, table_dir, FILE_STATE_SCHEMA)
-    table.compact(lambda parts: _combined(parts, ["object_key"], _FILE_FACTS))
+    return _foreach(notices.unionByName(loaded, allowMissingColumns=True), add, checkpoint, trigger)
 
 
 def read_pending_files(spark: SparkSession, table_dir: str) -> DataFrame:
     """The announced, not removed, never loaded log files."""
-    from accesslens.operators.files import LOG_PREFIX, LOG_SUFFIX
-
-    state = _combined(PartsTable(spark, table_dir, FILE_STATE_SCHEMA).parts(), ["object_key"], _FILE_FACTS)
     key = F.col("object_key")
-    return state.where(
+    return file_facts(_stored(spark, table_dir, FILE_FACTS_SCHEMA)).where(
         F.col("first_created").isNotNull()
         & key.startswith(LOG_PREFIX)
         & key.endswith(LOG_SUFFIX)
         & (F.col("removed_at").isNull() | (F.col("removed_at") < F.col("last_created")))
-        & (F.col("loads") == F.lit(0))
-    ).select("object_key", F.col("first_created.event_time").alias("first_seen"), F.col("first_created.size_bytes").alias("size_bytes"))
+        & ~F.col("loaded")
+    ).select(
+        "object_key",
+        F.col("first_created.event_time").alias("first_seen"),
+        F.col("first_created.size_bytes").alias("size_bytes"),
+    )
 
 
 MINUTE_ROLLUP_SQL = """

@@ -231,24 +231,6 @@ def test_command_line_lists_every_report():
     assert all(callable(getattr(reports, n)) for n in names)
 
 
-def test_merge_table_replay_does_not_double_count(spark, run_dir):
-    from pyspark.sql import functions as F
-
-    from accesslens.streaming.state import MINUTE_ROLLUP_SCHEMA, MergeTable, minute_partials
-
-    table = MergeTable(spark, os.path.join(run_dir, "rollup"), MINUTE_ROLLUP_SCHEMA)
-    combine = {c: (lambda col: F.sum(col).cast("bigint")) for c in MINUTE_ROLLUP_SCHEMA.names[1:]}
-    batch = minute_partials(_clean_frame(spark, 20))
-    table.merge_sums(batch, 0, ["minute"], combine)
-    table.merge_sums(batch, 1, ["minute"], combine)
-    table.merge_sums(batch, 1, ["minute"], combine)  # batch 1 replayed after a failure
-    total = table.read().agg(F.sum("request_count")).first()[0]
-    assert total == 40
-    assert table.latest_version() == 1
-    folders = [d for d in os.listdir(os.path.join(run_dir, "rollup")) if d.startswith("v=")]
-    assert len(folders) == 3  # every attempt kept; nothing overwritten
-
-
 def test_catch_up_batches_are_bounded_by_files_per_trigger(spark, run_dir):
     landing = os.path.join(run_dir, "landing")
     paths = pipeline.PipelinePaths.under(run_dir, landing)
