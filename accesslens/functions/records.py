@@ -53,7 +53,7 @@ def json_trim(line: str | Column) -> Column:
 
 def is_blank(line: str | Column) -> Column:
     """Empty or white-space-only lines; they are not records."""
-    return col(line).rlike(f"^{_JSON_WS}*\\z")
+    return col(line).rlike(r"^\s*\z")
 
 
 def _sentinel_parse(trimmed: Column, sentinel: int) -> Column:

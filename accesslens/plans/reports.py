@@ -11,12 +11,13 @@ by name.
 from __future__ import annotations
 
 import secrets
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accesslens.functions.columns import minute_of
-from accesslens.operators import clients, endpoints, files, flatten, incidents, models, quality, repair, sessions, sharing, traffic, visitors
+from accesslens.functions.columns import minute_of, ts_literal
+from accesslens.operators import clients, concurrency, endpoints, fields, files, flatten, incidents, models, quality, repair, sessions, sharing, traffic, visitors
 from accesslens.plans import views
 from accesslens.schema import CLEAN_COLUMNS
 from accesslens.session import scratch_path
@@ -28,6 +29,8 @@ from accesslens.streaming import erasure, pipeline
 #: The stored log and its loads are historical, so trailing windows end here and not now.
 LOG_END = "2026-03-08 00:00:00"
 LOADS_END = "2026-03-09 00:00:00"
+#: Loads from here on came after the clean table got its added columns.
+FIELDS_ADDED = "2026-03-08 12:00:00"
 CRAWLER = "203.0.113.7"
 #: The error burst in the stored log.
 INCIDENT = ("2026-03-05 14:00:00", "2026-03-05 14:20:00")
@@ -213,6 +216,10 @@ def checkout_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.checkout_funnel(_logs(spark, tables_dir))
 
 
+def peak_concurrency_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return concurrency.peak_concurrency_per_minute(_logs(spark, tables_dir))
+
+
 # ------------------------------------------------------- raw to clean
 
 
@@ -239,6 +246,26 @@ def streaming_clean_layer_lag(spark: SparkSession, tables_dir: str) -> DataFrame
     return pipeline.clean_layer_lag(spark, _flattened_loads(spark, tables_dir, "clean_layer_lag", next_minute))
 
 
+def clean_table_with_new_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move from a nine-column clean table to one with added fields.
+
+    The first loads fill the old table.  A flatten hop with its own checkpoint
+    then reads the raw table from its beginning, which fills the new columns of
+    old rows too, and later loads reach it like any others.
+    """
+    root = scratch_path(spark, "clean_table_with_new_fields")
+    old = pipeline.PipelinePaths.under(f"{root}/nine_columns", landing="")
+    new = replace(pipeline.PipelinePaths.under(f"{root}/extended", landing=""), raw=old.raw)
+    loads, lines = file_loads(spark, tables_dir), lines_by_file(spark, tables_dir)
+    later = F.coalesce(F.col("loaded_at") >= ts_literal(FIELDS_ADDED), F.lit(False))
+    flatten.raw_table_rows(lines, loads.where(~later)).write.parquet(old.raw)
+    pipeline.flatten_available(spark, old)
+    pipeline.flatten_available(spark, new, to_clean=fields.extended_rows)
+    flatten.raw_table_rows(lines, loads.where(later)).write.mode("append").parquet(old.raw)
+    pipeline.flatten_available(spark, new, to_clean=fields.extended_rows)
+    return spark.read.schema(fields.EXTENDED_SCHEMA).parquet(new.clean).select(*fields.EXTENDED_SCHEMA.names)
+
+
 def erase_client_from_all_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Erase the crawler's address from the tables of all loads."""
     old = _flattened_loads(spark, tables_dir, "erase_client_before")
@@ -333,6 +360,12 @@ def duplicate_file_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.duplicate_file_content(log_lines(spark, tables_dir))
 
 
+def landing_folder_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return files.landing_folder_backlog(
+        log_lines(spark, tables_dir), file_loads(spark, tables_dir), file_events(spark, tables_dir)
+    )
+
+
 def timestamp_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.timestamp_format_audit(log_lines(spark, tables_dir))
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from accesslens.operators import clients, endpoints, files, incidents, quality, sessions, traffic, visitors
+from accesslens.operators import clients, concurrency, endpoints, files, incidents, quality, sessions, traffic, visitors
 from accesslens.plans import reports
 
 from compare import assert_same, duckdb_rows
@@ -54,6 +54,8 @@ CASES = {
     "error_recovery_by_family": visitors.ERROR_RECOVERY_BY_FAMILY_SQL,
     "visitor_retention_cohorts": visitors.VISITOR_RETENTION_COHORTS_SQL,
     "incident_error_drivers": incidents.INCIDENT_ERROR_DRIVERS_SQL,
+    "landing_folder_backlog": files.LANDING_FOLDER_BACKLOG_SQL,
+    "peak_concurrency_per_minute": concurrency.PEAK_CONCURRENCY_PER_MINUTE_SQL,
 }
 
 
