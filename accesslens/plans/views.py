@@ -9,10 +9,13 @@ session) can read the reports by name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accesslens.session import use_utc
+from accesslens.streaming import pipeline
 
 RAW_SCHEMA_NAME = "raw"
 ANALYTICS_SCHEMA_NAME = "analytics"
@@ -128,3 +131,38 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def open_warehouse(
+    spark: SparkSession,
+    paths: pipeline.PipelinePaths,
+    raw_location: str | None = None,
+    analytics_location: str | None = None,
+) -> list[str]:
+    """Bring the clean table up to date with the raw table, and give both
+    tables and the four live views their names in SQL.  Returns all six names.
+
+    Rows that later runs append show up under the same names, and the
+    last-hour views end at the time of each query.
+    """
+    pipeline.flatten_available(spark, paths)
+    reports = register_views(
+        spark, paths.clean, None, paths.raw, raw_location, analytics_location, by_date=True
+    )
+    return [f"{RAW_SCHEMA_NAME}.raw_logs", f"{ANALYTICS_SCHEMA_NAME}.logs_clean", *reports]
+
+
+def warehouse_contents(spark: SparkSession, names: list[str]) -> DataFrame:
+    """``object_name, row_count, request_count`` of tables and views: a row of a
+    table is one request, a row of a report stands for those it counts."""
+    parts = []
+    for name in names:
+        rows = spark.table(name)
+        counted = [c for c in ("request_count", "total_requests") if c in rows.columns]
+        requests = F.coalesce(F.sum(counted[0]), F.lit(0)) if counted else F.count(F.lit(1))
+        parts.append(
+            rows.agg(F.count(F.lit(1)).alias("row_count"), requests.cast("bigint").alias("request_count")).select(
+                F.lit(name).alias("object_name"), "row_count", "request_count"
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
