@@ -138,6 +138,28 @@ def test_quality_keeps_clean_documents_that_nobody_labelled(spark, size):
     assert kept[3] + kept[4] >= 0.85 * size * 2 / 5 and kept[0] <= 0.05 * size / 5
 
 
+@pytest.mark.parametrize("marks", [quality.MARKS, 64])
+def test_quality_learns_from_every_trusted_document(spark, marks):
+    # made-up texts, with a missing id and repeated labels of another type
+    rows = [(k if k else None, f"word{k}") for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ids = docs.where("doc_id < 200").select(F.col("doc_id").cast("int"))
+    folds = {r.text: r.fold for r in quality.with_fold(docs, ids.union(ids), marks).collect()}
+    assert {x for x in folds if folds[x] is not None} == {f"word{k}" for k in range(1, 200)}
+    assert len(folds) == 300 and set(folds.values()) == {None, *range(quality.FOLDS)}
+
+
+def test_quality_threshold_counts_every_trusted_document(spark):
+    # made-up texts that pass the base rules; the last ones share no word with the others
+    texts = [" ".join(f"{'a' if k < 990 else 'b'}{(k * 7 + j * j) % 97}" for j in range(30)) for k in range(1000)]
+    trusted = spark.createDataFrame([(x, k % quality.FOLDS) for k, x in enumerate(texts)], "text string, fold int")
+    ratios = quality.bucket_ratios(trusted)
+    scored = quality._scored(trusted, ratios[: quality.FOLDS], F.col("row.fold")).select("base_failed", "ratio")
+    found = sorted(r.ratio for r in scored.collect() if not r.base_failed)
+    threshold = quality.clean_threshold(trusted, ratios)
+    assert len(found) > 900 and 0 <= found[-(-len(found) // 100) - 1] - threshold < 1 / quality.RATIO_STEPS
+
+
 def test_quality_accepts_any_extra_column(docs):
     named = docs.withColumnsRenamed({"lang": "trusted_id", "source": "held_out", "kept": "row", "target": "ratio"})
     kept = quality.keep_good(named, docs.select("doc_id"))
