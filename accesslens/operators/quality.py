@@ -34,15 +34,15 @@ def dedup_clean_by_log_id(logs: DataFrame) -> DataFrame:
     order, NULLs last.  Rows with a NULL id are kept as they are.
 
     The choice is a ``min`` over a struct with a map-side partial step, so
-    each task ships at most one row per id it saw.
+    each task ships at most one row per id it saw.  The row is read back from
+    the struct that orders it, so every value is shipped once.  ``logs`` may
+    lack columns; the others decide then.
     """
-    order = ["loaded_at"] + RECORD_COLUMNS
-    key = F.struct(*_nulls_last_key(order))
-    keyed = logs.where(F.col("log_id").isNotNull()).select(
-        "log_id", F.struct(key.alias("k"), F.struct(*CLEAN_COLUMNS).alias("row")).alias("pick")
-    )
-    kept = keyed.groupBy("log_id").agg(F.min("pick").alias("pick")).select("pick.row.*")
-    return kept.unionByName(logs.where(F.col("log_id").isNull()).select(*CLEAN_COLUMNS))
+    order = [c for c in ("loaded_at", *RECORD_COLUMNS) if c in logs.columns]
+    columns = [c for c in CLEAN_COLUMNS if c in logs.columns]
+    first = F.min(F.struct(*_nulls_last_key(order))).alias("first")
+    kept = logs.where(F.col("log_id").isNotNull()).groupBy("log_id").agg(first).select("log_id", "first.*")
+    return kept.select(*columns).unionByName(logs.where(F.col("log_id").isNull()).select(*columns))
 
 
 def duplicate_log_ids(logs: DataFrame) -> DataFrame:

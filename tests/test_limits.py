@@ -7,6 +7,8 @@ import os
 from datetime import datetime, timedelta
 
 from accesslens.functions.columns import agent_family, ip_subnet
+from accesslens.operators import quality
+from accesslens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from accesslens.streaming import pipeline, state
 
 RECORD = '{"log_id": "a", "timestamp": "2026-03-08T10:00:00+00:00", "status_code": 200}\n'
@@ -86,3 +88,13 @@ def test_flatten_works_off_a_backlog_in_bounded_batches(spark, run_dir):
     commits = [f for f in os.listdir(f"{paths.checkpoints}/flatten_clean/commits") if f.isdigit()]
     assert files >= 3 and len(commits) == files
     assert pipeline.read_clean(spark, paths.clean).count() == 3
+
+
+def test_earliest_copies_without_all_columns(spark):
+    # made-up rows: two copies tie on their load time, and one id is missing
+    day = datetime(2026, 3, 1)
+    rows = [("a", day, "ip", "GET", "/x", 200, 7, "new", day), ("a", day, "ip", "GET", "/x", 200, 5, "old", day)]
+    logs = spark.createDataFrame([*rows, (None, None, None, None, None, None, 1, None, day)], CLEAN_SCHEMA)
+    found = quality.dedup_clean_by_log_id(logs.drop("user_agent"))
+    assert found.columns == [c for c in CLEAN_COLUMNS if c != "user_agent"]
+    assert {(r.log_id, r.response_time_ms, r.loaded_at) for r in found.collect()} == {("a", 5, day), (None, 1, day)}
