@@ -26,8 +26,9 @@ def peak_concurrency_per_minute(logs: DataFrame, longest_ms: int = LONGEST_MS) -
     with, so no task ever sorts more than the instants of one second.
     """
     start = epoch_micros("event_timestamp")
+    # The user agent is the last column to decide between copies, so the times do not depend on it.
     spans = (
-        dedup_clean_by_log_id(logs)
+        dedup_clean_by_log_id(logs.drop("user_agent"))
         .where(F.col("event_timestamp").isNotNull() & F.col("response_time_ms").between(1, longest_ms))
         .select(start.alias("start"), (start + F.col("response_time_ms") * 1000).alias("end"))
     )

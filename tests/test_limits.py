@@ -7,7 +7,7 @@ import os
 from datetime import datetime, timedelta
 
 from accesslens.functions.columns import agent_family, ip_subnet
-from accesslens.operators import quality
+from accesslens.operators import concurrency, quality
 from accesslens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from accesslens.streaming import pipeline, state
 
@@ -98,3 +98,10 @@ def test_earliest_copies_without_all_columns(spark):
     found = quality.dedup_clean_by_log_id(logs.drop("user_agent"))
     assert found.columns == [c for c in CLEAN_COLUMNS if c != "user_agent"]
     assert {(r.log_id, r.response_time_ms, r.loaded_at) for r in found.collect()} == {("a", 5, day), (None, 1, day)}
+
+
+def test_concurrency_does_not_read_user_agents(spark, run_dir):
+    spark.createDataFrame([], CLEAN_SCHEMA).write.parquet(f"{run_dir}/access_log")
+    logs = spark.read.schema(CLEAN_SCHEMA).parquet(f"{run_dir}/access_log")
+    used = concurrency.peak_concurrency_per_minute(logs)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<" in used and "user_agent:" not in used
