@@ -5,10 +5,12 @@ All rows and files are made up for these tests.
 
 import os
 from datetime import datetime, timedelta
+from random import Random
 
 from accesslens.functions.columns import agent_family, ip_subnet
 from accesslens.operators import concurrency, quality
 from accesslens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from accesslens.sources import sinks
 from accesslens.streaming import pipeline, state
 
 RECORD = '{"log_id": "a", "timestamp": "2026-03-08T10:00:00+00:00", "status_code": 200}\n'
@@ -105,3 +107,16 @@ def test_concurrency_does_not_read_user_agents(spark, run_dir):
     logs = spark.read.schema(CLEAN_SCHEMA).parquet(f"{run_dir}/access_log")
     used = concurrency.peak_concurrency_per_minute(logs)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<" in used and "user_agent:" not in used
+
+
+def test_export_deals_one_large_partition_out(spark, run_dir):
+    # made-up rows in a single partition, as from a table in one file
+    day = datetime(2026, 3, 1)
+    rng = Random(1)
+    rows = [(rng.randbytes(300).hex(), day, "ip", "GET", "/x", 200, k, "agent", day) for k in range(12_000)]
+    logs = spark.createDataFrame(rows, CLEAN_SCHEMA).coalesce(1)
+    sinks.export_jsonl(logs, f"{run_dir}/export", max_records=1000)
+    names = [x for x in os.listdir(f"{run_dir}/export") if x.endswith(".json")]
+    assert len({x.split("-")[1] for x in names}) > 1
+    back = sinks.read_jsonl_export(spark, f"{run_dir}/export")
+    assert {r.response_time_ms for r in back.collect()} == set(range(12_000)) and back.count() == 12_000
