@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+#: For steps whose arrays take many times the size of the texts, in every Python worker of an executor.
+SMALL_SLICE_BYTES = 1 << 18
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ Edge cases: a missing or blank text has no tokens and decodes to an empty text.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, repeat
@@ -26,10 +27,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from accesslens.llm.batches import text_slices, texts_of
+from accesslens.llm.batches import SMALL_SLICE_BYTES, text_slices, texts_of
 
-MAX_CHUNKS = 50_000
-MAX_PIECES = 800_000
+MAX_CHUNKS = 20_000
+MAX_PIECES = 250_000
+#: Texts that the tokenizer encodes at once.
+GROUP = 4096
 #: One white space in so many ends a chunk, on average.
 CHUNK_WORDS = 128
 _BREAKS = (32, 10)
@@ -72,6 +75,8 @@ class ChunkEncoder:
     def __init__(self, definition: str):
         import tokenizers
 
+        # A task has one core, and each further thread keeps memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -84,7 +89,9 @@ class ChunkEncoder:
         self._forget_pieces()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """In groups, as the library's result for a text takes far more memory than its ids."""
+        groups = (texts[at : at + GROUP] for at in range(0, len(texts), GROUP))
+        return [x.ids for group in groups for x in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
     def _decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
@@ -115,7 +122,7 @@ class ChunkEncoder:
             words = [flat[i] for i in new.tolist()]
             self._learn(list(set(words)))
             found[new] = [self.pieces[w] for w in words]
-        self.chunks.update(zip(chunks, np.split(found, np.cumsum([len(x) for x in parts])[:-1])))
+        self.chunks.update(zip(chunks, np.split(found.astype(np.int32), np.cumsum([len(x) for x in parts])[:-1])))
 
     def _ids_of(self, piece: int) -> list[int]:
         return self.ids.values[self.id_ends.values[piece] : self.id_ends.values[piece + 1]].tolist()
@@ -196,7 +203,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=SMALL_SLICE_BYTES):
                 ids, decoded = encoder.run(texts_of(part))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, decoded], ["doc_id", "ids", "decoded"])
 

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.batches import text_slices, texts_of
+from accesslens.llm.batches import SMALL_SLICE_BYTES, text_slices, texts_of
 from accesslens.llm.components import connected_components, smallest_reachable
 from accesslens.llm.storage import stored
 from accesslens.llm.words import mixed, shingles, word_hashes
@@ -44,6 +44,8 @@ PERCENT = 80
 
 #: Members and items of a bucket in one part; a block holds two parts.
 BLOCK_MEMBERS, BLOCK_ITEMS = 1000, 2_000_000
+#: Items, and rows of the result, that the comparison of a block handles at once.
+COLUMNS, LINK_ROWS = 1024, 256
 
 _SEEDS = np.random.default_rng(7)
 _MULTIPLY = (_SEEDS.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
@@ -78,7 +80,7 @@ def _set_digest(items: np.ndarray) -> bytes:
 def _sketches(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=SMALL_SLICE_BYTES):
                 sets = [shingles(w, size) for w in word_hashes(texts_of(part))]
                 signatures = [minima(s) if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays(
@@ -98,7 +100,7 @@ def _sketches(size: int):
 def _full_sets(size: int):
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=SMALL_SLICE_BYTES):
                 sets = [shingles(w, size) for w in word_hashes(texts_of(part))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([_set_digest(s) for s in sets], pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
@@ -174,26 +176,37 @@ def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _shared_items(row: np.ndarray, items: np.ndarray, rows: int) -> np.ndarray:
     """How many items each two of ``rows`` sets have in common."""
-    _, column, seen = np.unique(items, return_inverse=True, return_counts=True)
-    column = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[column]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    order = np.argsort(items)
+    row, items = row[order], items[order]
+    starts = np.flatnonzero(np.concatenate(([True], items[1:] != items[:-1])))
+    seen = np.diff(starts, append=len(items))
+    row, seen = row[np.repeat(seen > 1, seen)], seen[seen > 1]
+    ends = np.concatenate(([0], np.cumsum(seen)))
     shared = np.zeros((rows, rows), np.float32)
-    for first in range(0, int((seen > 1).sum()), 4096):
-        start, end = np.searchsorted(column, (first, first + 4096))
-        has = np.zeros((rows, 4096), np.float32)
-        has[row[start:end], column[start:end] - first] = 1
+    for first in range(0, len(seen), COLUMNS):
+        own = seen[first : first + COLUMNS]
+        has = np.zeros((rows, COLUMNS), np.float32)
+        has[row[ends[first] : ends[first + len(own)]], np.repeat(np.arange(len(own)), own)] = 1
         shared += has @ has.T
-    return shared.astype(np.int64)
+    return shared
 
 
 def _links_in_block(nodes: np.ndarray, sets: pa.ListArray) -> pa.RecordBatch:
-    """Links (a, b) that join all linked ``nodes``, at most one for each."""
-    sizes = np.diff(np.asarray(sets.offsets))
-    row = np.repeat(np.arange(len(nodes)), sizes)
-    shared = _shared_items(row, np.asarray(sets.flatten()), len(nodes))
-    a, b = np.nonzero(np.triu(100 * shared >= PERCENT * (sizes[:, None] + sizes - shared), 1))
-    least = smallest_reachable(a, b, nodes)
+    """Links (a, b) that join all linked ``nodes``, at most one for each.
+
+    A family of copies links every two of its members, so links are reduced to
+    a forest for some rows at a time.
+    """
+    sizes = np.diff(np.asarray(sets.offsets)).astype(np.int64)
+    places = np.arange(len(nodes), dtype=np.int32)
+    shared = _shared_items(np.repeat(places, sizes), np.asarray(sets.flatten()), len(nodes))
+    forests = []
+    for first in range(0, len(nodes), LINK_ROWS):
+        both = shared[first : first + LINK_ROWS].astype(np.int64)
+        a, b = np.nonzero(100 * both >= PERCENT * (sizes[first : first + LINK_ROWS, None] + sizes - both))
+        least = smallest_reachable(a + first, b, places)
+        forests.append((np.flatnonzero(least < places), least[least < places]))
+    least = smallest_reachable(*np.concatenate(forests, axis=1), nodes)
     joined = least < nodes
     return pa.RecordBatch.from_arrays([pa.array(nodes[joined]), pa.array(least[joined])], ["a", "b"])
 

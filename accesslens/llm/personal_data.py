@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from accesslens.llm.batches import text_slices, texts_of
+from accesslens.llm.batches import SMALL_SLICE_BYTES, text_slices, texts_of
 from accesslens.llm.tagger import Tagger, char_codes
 
 KINDS = ("email", "ip", "card", "phone")
@@ -271,7 +271,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=SMALL_SLICE_BYTES):
                 found = all_spans(tagger, texts_of(part))
                 columns = [pa.array([[s._asdict() for s in f[k]] for f in found], _SPANS) for k in (0, 1)]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], ["doc_id", "rule_spans", "spans"])
@@ -300,7 +300,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=SMALL_SLICE_BYTES):
                 found = all_spans(tagger, texts_of(part))
                 texts = [t and masked(t, f[1]) for t, f in zip(part.column("text").to_pylist(), found)]
                 at = part.schema.get_field_index("text")

@@ -13,11 +13,13 @@ import numpy as np
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
+#: Powers kept at least, as an exponent of 2: enough for a small slice of texts.
+MIN_POWERS = 19
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, *range(9, 14)]] = False
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the odd base and of its inverse modulo 2**64."""
     inverse = pow(int(_ODD), -1, 1 << 64)
@@ -35,12 +37,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def prefix_sums(raw: np.ndarray) -> np.ndarray:
     """Sums from which :func:`run_hashes` takes the hash of any run of bytes."""
-    up, _ = _powers(1 << max(21, len(raw).bit_length()))
+    up, _ = _powers(1 << max(MIN_POWERS, len(raw).bit_length()))
     return np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[raw] * up[: len(raw)], dtype=np.uint64)))
 
 
 def run_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    _, down = _powers(1 << max(21, (len(sums) - 1).bit_length()))
+    _, down = _powers(1 << max(MIN_POWERS, (len(sums) - 1).bit_length()))
     return mixed((sums[end] - sums[start]) * down[start])
 
 

@@ -2,10 +2,13 @@
 
 import hashlib
 import os
+import sys
 import tracemalloc
 from collections import Counter
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +60,31 @@ def test_near_duplicates_match_pairwise_comparison(docs, rows):
     assert all(r.kept == (r.doc_id is None or r.doc_id == r.component_id) for r in found)
 
 
+def test_a_full_block_of_near_copies_takes_little_memory():
+    # Made-up sets: two full parts of a bucket, where every member is linked with every other.
+    members, size = 2 * near_duplicates.BLOCK_MEMBERS, 200
+    items = np.tile(np.arange(size), (members, 1))
+    items[:, 0] = size + np.arange(members)
+    sets = pa.ListArray.from_arrays(pa.array(np.arange(0, items.size + 1, size), pa.int32()), pa.array(items.ravel()))
+    tracemalloc.start()
+    found = near_duplicates._links_in_block(np.arange(members)[::-1] + 5, sets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found["a"].to_pylist()) == list(range(6, members + 5)) and set(found["b"].to_pylist()) == {5}
+    assert peak < 80 * 2**20
+
+
+def test_the_encoder_forgets_words_before_they_take_much_memory():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = bpe.ChunkEncoder(file.read())
+    most = 0
+    for at in range(0, 500_000, 20_000):
+        text = " ".join(f"w{k}" for k in range(at, at + 20_000))  # made up: every word is new
+        assert encoder.run([text])[1].to_pylist() == encoder._decode(encoder._encode([text]))
+        most = max(most, sys.getsizeof(encoder.pieces) + sum(map(sys.getsizeof, encoder.pieces)))
+    assert most < 32 * 2**20
+
+
 @pytest.mark.parametrize("members", [1000, 7])
 def test_a_family_of_edited_texts_is_compared_without_pairs(spark, monkeypatch, members):
     # Made-up texts: edits of one text, mostly too far from each other to be linked, beside a chain of links.
