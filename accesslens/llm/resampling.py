@@ -6,9 +6,9 @@ target is to draw it; a document weighs the mean gain of its runs.  Adding
 Gumbel noise to the weights and taking the highest scores draws documents
 without replacement, each with a probability that grows with its weight.
 
-A batch's texts are joined with separators, and one regular expression finds
-the words of all of them.  Each word's document is looked up by its offset, so
-that runs across two documents are left out before the buckets are counted.
+Words are cut and hashed by built-ins that take a text at a time; a Python step
+for every word would take most of the job's time.  A run's hash continues that
+of the run without its last word.
 
 Ranks come from the numbers of documents per score.  There are at most some
 100,000 different scores, whatever the corpus holds, as gains and noise are
@@ -23,8 +23,8 @@ from __future__ import annotations
 
 import hashlib
 import math
-import re
 from collections.abc import Iterator
+from itertools import chain, islice
 from zlib import crc32
 
 import numpy as np
@@ -39,32 +39,38 @@ RUN_WORDS = 1
 BUCKETS = 10_000
 MIN_WORDS = 20
 PERCENT = 10
-#: ASCII digits and letters, and all characters beyond ASCII.
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
+#: Words are ASCII digits and letters, and all characters beyond ASCII.  Lowers A-Z and blanks the rest.
+_SPACED = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
+#: Bytes of a text whose words are held at once.
+PIECE_BYTES = 1 << 18
 
 
-def _run_hashes(joined: bytes, run_words: int) -> Iterator[tuple[int, ...]]:
-    """Every word's start, and the hashes of the runs of 1, 2, ... words that
-    end with it."""
-    runs = [0] * run_words
-    for word in _WORD.finditer(joined):
-        spaced = b" " + word[0]
-        runs = [crc32(word[0]), *(crc32(spaced, run) for run in runs[:-1])]
-        yield word.start(), *runs
+def _pieces(spaced: bytes) -> Iterator[list[bytes]]:
+    """The words of a text in pieces, so that a long one needs little memory."""
+    start = 0
+    while start < len(spaced):
+        end = spaced.find(b" ", start + PIECE_BYTES)
+        end = len(spaced) if end < 0 else end
+        yield spaced[start:end].split()
+        start = end
+
+
+def run_hashes(text: bytes, run_words: int) -> list[np.ndarray]:
+    """The hashes of a text's runs of 1, 2, ... words, each in order."""
+    spaced = text.translate(_SPACED)
+    hashes = [np.fromiter(map(crc32, chain.from_iterable(_pieces(spaced))), np.int64)]
+    for size in range(1, run_words):
+        last_words = map(b" ".__add__, islice(chain.from_iterable(_pieces(spaced)), size, None))
+        hashes.append(np.fromiter(map(crc32, last_words, memoryview(hashes[-1])), np.int64))
+    return hashes
 
 
 def hashed_runs(texts: list[bytes], run_words: int, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words per text, and the text and bucket of every run of words."""
-    joined = b"\n".join(texts).lower()
-    kind = np.dtype((np.int64, run_words + 1))
-    found = np.fromiter(_run_hashes(joined, run_words), kind).reshape(-1, run_words + 1)
-    owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), found[:, 0], side="right")
-    owners, hashes = [owner], [found[:, 1]]
-    for back in range(1, run_words):
-        inside = owner[back:] == owner[:-back]
-        owners.append(owner[back:][inside])
-        hashes.append(found[back:, back + 1][inside])
-    return np.bincount(owner, minlength=len(texts)), np.concatenate(owners), np.concatenate(hashes) % buckets
+    """Words per text, runs of words per text, and the bucket of every run, text by text."""
+    found = [run_hashes(text, run_words) for text in texts]
+    words = np.array([len(hashes[0]) for hashes in found], np.int64)
+    runs = np.array([sum(map(len, hashes)) for hashes in found], np.int64)
+    return words, runs, np.concatenate([h for hashes in found for h in hashes]) % buckets
 
 
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
@@ -108,8 +114,8 @@ def scores(docs: DataFrame, gains: np.ndarray, run_words: int = RUN_WORDS, seed:
         for batch in batches:
             for part in text_slices(batch):
                 ids = part.column("doc_id").to_pylist()
-                words, owner, bucket = hashed_runs(_texts(part), run_words, len(gains))
-                runs = np.bincount(owner, minlength=len(ids))
+                words, runs, bucket = hashed_runs(_texts(part), run_words, len(gains))
+                owner = np.repeat(np.arange(len(ids)), runs)
                 sums = np.bincount(owner, gains[bucket], minlength=len(ids)).astype(np.int64)
                 weight = sums // np.maximum(runs, 1)
                 drawn = [None if i is None else w + _noise(seed, i) for i, w in zip(ids, weight.tolist())]

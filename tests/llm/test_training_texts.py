@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import re
+import sys
 from collections import Counter
 from zlib import crc32
 
@@ -119,6 +120,28 @@ def test_resampling_matches_plain_counts(spark, size):
     assert len(found) == len(rows) and {r[0]: list(r[1:]) for r in found} == expected
 
 
+def test_hashing_takes_no_python_step_per_word():
+    calls = Counter()
+    before = sys.getprofile()
+    for n_words in (10, 10_000):
+        sys.setprofile(lambda frame, event, arg: calls.update({n_words: event == "call"}))
+        try:
+            words, runs, buckets = resampling.hashed_runs([b"word " * n_words], 2, 500)
+        finally:
+            sys.setprofile(before)
+        assert words.tolist() == [n_words] and len(buckets) == 2 * n_words - 1
+    assert calls[10_000] == calls[10]
+
+
+def test_long_texts_are_hashed_in_pieces(monkeypatch):
+    text = (PROSE * 50).encode()
+    whole = resampling.hashed_runs([text, b"", text], 3, 500)
+    monkeypatch.setattr(resampling, "PIECE_BYTES", 7)
+    for found, expected in zip(resampling.hashed_runs([text, b"", text], 3, 500), whole):
+        assert found.tolist() == expected.tolist()
+    assert sorted(whole[2].tolist()) == sorted(2 * [crc32(r) % 500 for r in _runs(PROSE * 50, 3)[1]])
+
+
 def test_ties_go_to_the_smaller_id(spark):
     scored = spark.createDataFrame([(k, 30, 30, 0, 7 if k % 2 else 5) for k in range(40)], "doc_id long, n_words long, n_features long, weight long, score long")
     ranks = {r["doc_id"]: r["rank"] for r in resampling.ranked(scored, percent=60).collect()}
