@@ -4,14 +4,15 @@ Texts are cut into chunks where a rolling hash of the last bytes hits a
 pattern, always in front of white space.  Equal passages therefore fall into
 equal chunks wherever they stand, and a task encodes each chunk once.  If the
 tokenizer drops white space, a new chunk is put together from its words, which
-are encoded once each too.
+are encoded once each too: many new words as one line, with a mark behind each
+whose token shows where the word ends.
 
 Chunk joins are checked: the words on both sides are encoded together and must
 give the tokens of both chunks.  A text with a join that disagrees is encoded
 whole, so the result always equals the tokenizer's own.
 
-Memory is bounded: a task forgets its chunks after ``MAX_CHUNKS`` and its
-words after ``MAX_PIECES``.
+Memory is bounded: a task forgets its chunks after ``MAX_CHUNKS``, and after
+``MAX_PIECES`` the words that no later text has used again.
 
 Edge cases: a missing or blank text has no tokens and decodes to an empty text.
 """
@@ -33,6 +34,9 @@ MAX_CHUNKS = 20_000
 MAX_PIECES = 250_000
 #: Texts that the tokenizer encodes at once.
 GROUP = 4096
+#: New words that are encoded as one line, and what stands behind each.
+LINE_WORDS = 256
+MARK = "\x01"
 #: One white space in so many ends a chunk, on average.
 CHUNK_WORDS = 128
 _BREAKS = (32, 10)
@@ -86,33 +90,54 @@ class ChunkEncoder:
             tokens = [f"{t} ".encode() for t in self._decode([[i] for i in range(self.tokenizer.get_vocab_size())])]
             self.token_texts = np.frombuffer(b"".join(tokens), np.uint8)
             self.token_ends = np.cumsum([0, *map(len, tokens)])
-        self._forget_pieces()
+        self.mark = self._encode([MARK])[0]
+        self._start_over()
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
+    def _encode(self, texts: list[str], size: int = GROUP) -> list[list[int]]:
         """In groups, as the library's result for a text takes far more memory than its ids."""
-        groups = (texts[at : at + GROUP] for at in range(0, len(texts), GROUP))
+        groups = (texts[at : at + size] for at in range(0, len(texts), size))
         return [x.ids for group in groups for x in self.tokenizer.encode_batch_fast(group, add_special_tokens=False)]
 
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all pieces, one after another, and where each piece's end."""
+        if self.by_word and len(self.mark) == 1:
+            lines = [f" {MARK} ".join([*pieces[at : at + LINE_WORDS], ""]) for at in range(0, len(pieces), LINE_WORDS)]
+            ids = np.fromiter(chain.from_iterable(self._encode(lines, GROUP // LINE_WORDS)), np.int32)
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(marks) == len(pieces):  # else a piece holds the mark itself
+                return np.delete(ids, marks), marks - np.arange(len(marks))
+        ids = self._encode(pieces)
+        return np.fromiter(chain.from_iterable(ids), np.int32), np.cumsum([len(x) for x in ids])
+
     def _decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
-    def _forget_pieces(self) -> None:
+    def _start_over(self) -> None:
         self.pieces: dict[str, int] = {}
         self.chunks: dict[bytes, np.ndarray] = {}
         self.ids, self.id_ends = _Store(np.int32), _Store(np.int64)
         self.id_ends.add(np.zeros(1, np.int64))
+        self.reused = _Store(bool)
+
+    def _forget_pieces(self) -> None:
+        """Keep the pieces that were used again, or none if these are too many."""
+        kept = np.flatnonzero(self.reused.values[: self.reused.used])
+        pieces, starts, ends = list(self.pieces), self.id_ends.values[kept], self.id_ends.values[kept + 1]
+        ids = _gather(self.ids.values, starts, ends - starts)
+        self._start_over()
+        if 0 < len(kept) <= MAX_PIECES // 2:
+            self._remember([pieces[k] for k in kept.tolist()], ids, np.cumsum(ends - starts))
+
+    def _remember(self, pieces: list[str], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.pieces.update(zip(pieces, range(len(self.pieces), len(self.pieces) + len(pieces))))
+        self.id_ends.add(self.ids.used + ends)
+        self.ids.add(ids)
+        self.reused.add(np.zeros(len(pieces), bool))
 
     def _split(self, chunk: bytes) -> list[str]:
         text = chunk.decode()
         return [w for w in text.replace("\n", " ").split(" ") if w] if self.by_word else [text]
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces that were not seen before."""
-        ids = self._encode(pieces)
-        self.pieces.update(zip(pieces, range(len(self.pieces), len(self.pieces) + len(pieces))))
-        self.id_ends.add(self.ids.used + np.cumsum([len(x) for x in ids]))
-        self.ids.add(np.fromiter(chain.from_iterable(ids), np.int32))
-
     def _look_up(self, chunks: list[bytes]) -> None:
         """Remember the pieces of new chunks."""
         parts = [self._split(c) for c in chunks]
@@ -120,7 +145,8 @@ class ChunkEncoder:
         found = np.fromiter(map(self.pieces.get, flat, repeat(-1)), np.int64, len(flat))
         if len(new := np.flatnonzero(found < 0)):
             words = [flat[i] for i in new.tolist()]
-            self._learn(list(set(words)))
+            distinct = list(set(words))
+            self._remember(distinct, *self._encode_pieces(distinct))
             found[new] = [self.pieces[w] for w in words]
         self.chunks.update(zip(chunks, np.split(found.astype(np.int32), np.cumsum([len(x) for x in parts])[:-1])))
 
@@ -157,12 +183,14 @@ class ChunkEncoder:
             self._forget_pieces()
         elif len(self.chunks) > MAX_CHUNKS:
             self.chunks.clear()
+        known = len(self.pieces)
         chunks = self._chunks([t.encode() for t in texts])
         if new := [c for c in dict.fromkeys(chain.from_iterable(chunks)) if c not in self.chunks]:
             self._look_up(new)
         broken = self._broken(chunks)
         rows = [np.concatenate([_NONE, *(self.chunks[c] for c in parts)]) for parts in chunks]
         pieces = np.concatenate(rows)
+        self.reused.values[pieces[pieces < known]] = True
         lengths = self.id_ends.values[pieces + 1] - self.id_ends.values[pieces]
         flat = _gather(self.ids.values, self.id_ends.values[pieces], lengths)
         ends = np.concatenate(([0], np.cumsum(lengths)))[np.cumsum([0, *map(len, rows)])]

@@ -85,6 +85,30 @@ def test_the_encoder_forgets_words_before_they_take_much_memory():
     assert most < 32 * 2**20
 
 
+def test_new_words_are_encoded_as_lines_and_frequent_ones_once(monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_PIECES", 2000)
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = bpe.ChunkEncoder(file.read())
+    encode, encoded = encoder._encode, []
+    monkeypatch.setattr(encoder, "_encode", lambda texts, *size: encoded.extend(texts) or encode(texts, *size))
+    for at in range(0, 10_000, 1000):
+        text = " ".join(f"frequent w{k}" for k in range(at, at + 1000))  # made up: every second word is new
+        assert encoder.run([text])[0].to_pylist() == encode([text])
+    assert len(encoded) < 1000
+    assert sum(text.split().count("frequent") for text in encoded if bpe.MARK in text) == 1
+
+
+def test_words_with_odd_characters_equal_the_library():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = bpe.ChunkEncoder(file.read())
+    # Made up: the mark itself, special strings, combining and control characters, white space that is no space.
+    odd = ["\x01", "a\x01b", "\x01 \x01", "<|endoftext|>", "x<|startoftext|>y", "\u0301e e\u0301", "İΑΣ ΑΣ.", "\t", "\u00a0 \u2003", "\x00\x02", "''s don't", "12%%%"]
+    for texts in ([t] for t in [*odd, " plain ".join(odd)]):
+        ids, decoded = encoder.run(texts)
+        assert ids.to_pylist() == encoder._encode(texts)
+        assert decoded.to_pylist() == encoder._decode(ids.to_pylist())
+
+
 @pytest.mark.parametrize("members", [1000, 7])
 def test_a_family_of_edited_texts_is_compared_without_pairs(spark, monkeypatch, members):
     # Made-up texts: edits of one text, mostly too far from each other to be linked, beside a chain of links.
