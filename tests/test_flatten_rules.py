@@ -5,6 +5,9 @@ All lines and load rows here are made up for the tests.
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from accesslens.functions import records
 from accesslens.operators import flatten
 from accesslens.schema import FILE_LOADS_SCHEMA, LOG_LINES_SCHEMA
 
@@ -134,3 +137,26 @@ def test_rejected_reason_breakdown_sums_to_rejected_records(spark):
         k: rejected.count(k) for k in set(rejected)
     }
     assert all(v.files == 1 and v.load_hour == T for v in got.values())
+
+
+def test_a_record_is_checked_once_and_texts_are_read_only_where_needed(spark):
+    lines, loads = _frames(spark)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    rejected, clean = plan(flatten.rejected_records(lines, loads)), plan(flatten.flatten_loads(lines, loads))
+    checked = len(flatten.CHECKED_KEYS)
+    assert rejected.count("schemaOfVariant") == clean.count("schemaOfVariant") == checked
+    assert "$.user_agent" in clean and "$.user_agent" not in rejected
+
+
+def test_json_types_and_event_times_of_odd_values(spark):
+    values = {
+        "null": ("null", None), '"x"': ("string", None), "true": ("boolean", None), "{}": ("object", None),
+        '{"STRING":[1]}': ("object", None), "[]": ("array", None), "7": ("number", None), "-1.5e300": ("number", None),
+        '"2026-03-08T10:00:00.5+02:00"': ("string", dt.datetime(2026, 3, 8, 10, 0, 0, 500000)),
+        '"2026-03-08 10:00:00Z"': ("string", dt.datetime(2026, 3, 8, 10)),
+        '"2026-02-30T10:00:00"': ("string", None), '"2026-03-08T10:00:00.1234567"': ("string", None),
+        '"2026-03-08"': ("string", None), '""': ("string", None),
+    }
+    rows = spark.createDataFrame([(v,) for v in [*values, None]], "text string").withColumn("v", F.parse_json("text"))
+    got = rows.select("text", records.json_type(F.col("v")), records.as_event_time(F.col("v"))).collect()
+    assert {text: (kind, time) for text, kind, time in got} == values | {None: (None, None)}
