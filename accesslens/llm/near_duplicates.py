@@ -129,14 +129,13 @@ def _sets_of(wanted: DataFrame, classes: DataFrame, docs: DataFrame, size: int)
     )
 
 
-def _linked(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
     """The links among candidate ``pairs`` (a, b) of set digests, as pairs of
     node ids."""
     side = lambda x: classes.select(F.col("digest").alias(x), F.col("signature").alias(f"s{x}"))
     near = stored(
         pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_agreeing, "a binary, b binary"), "candidates"
     )
-    sets = _sets_of(near.select(F.col("a").alias("digest")).union(near.select("b")).distinct(), classes, docs, size)
     side = lambda x: sets.select(F.col("digest").alias(x), F.col("node").alias(f"n{x}"), F.col("items").alias(f"i{x}"))
     shared = F.size(F.array_intersect("ia", "ib"))
     return (
@@ -254,9 +253,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     copies = sets.select("digest", F.col("doc_id").alias("a")).join(
         first.withColumnRenamed("doc_id", "b"), "digest"
     ).select("a", "b")
-    hub_links = stored(_linked(to_hub, classes, docs, shingle_words), "hub-links")
+    # Every set in a bucket is compared in one pass or the other, so the texts are read once for both.
+    full_sets = _sets_of(buckets.select("digest").distinct(), classes, docs, shingle_words)
+    hub_links = stored(_linked(to_hub, classes, full_sets), "hub-links")
     members = stored(_open_members(buckets, hub_links), "open")
-    blocks = _in_blocks(members, _sets_of(members.select("digest").distinct(), classes, docs, shingle_words))
+    blocks = _in_blocks(members, full_sets)
     rest = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_compare_blocks, "a long, b long")
     components = connected_components(copies.where("a <> b").union(hub_links).union(rest))
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select(

@@ -138,6 +138,15 @@ def test_a_family_of_edited_texts_is_compared_without_pairs(spark, monkeypatch,
     assert max(df.count() for df in written) <= near_duplicates.BANDS * len(rows)
 
 
+def test_near_duplicates_read_each_text_once_for_its_full_set(docs, monkeypatch):
+    written = []
+    stored = near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, name: written.append((name, stored(df, name))) or written[-1][1])
+    near_duplicates.near_duplicates(docs.union(docs), 2).count()
+    sets = [df for name, df in written if name == "sets"]
+    assert len(sets) == 1 and 0 < sets[0].count() == sets[0].select("digest").distinct().count()
+
+
 def test_dropping_near_duplicates_keeps_columns_and_one_row_each(docs):
     left = near_duplicates.drop_near_duplicates(docs, 2)
     assert left.columns == docs.columns
