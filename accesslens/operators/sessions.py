sessionize_clients: count endpoints by a digest of the visitor

Symptom: The job shuffles several times what it reads.
Evidence: To count a session's distinct endpoints, seven shuffles carried the address and the whole user agent with every row, only as a key.
Fix: This branch uses a 128-bit digest of the visitor as its key. Address and user agent come from the sessions, which carry them anyway; how rows are spread does not change.
Effect: at 1 GB of input CPU 710 -> 557 s, shuffle 6.39 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 445 -> 352 MB; at 6 GB of input CPU 2785 -> 2295 s, shuffle 39.65 -> 25.12 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 3.34 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 436 MB; with hot keys, at 1 GB of input CPU 560 -> 595 s, shuffle 6.30 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 369 MB.

@@ -34,6 +34,15 @@ def visitor_key() -> Column:
     return F.struct(F.col("ip_address"), ua.isNull().alias("ua_null"), F.coalesce(ua, F.lit("")).alias("ua"))
 
 
+def visitor_digest() -> Column:
+    """128 bits that stand for ``vkey`` where its texts are not needed, as a
+    user agent can be longer than the rest of its row."""
+    ip, ua = F.col("vkey.ip_address"), F.col("vkey.ua")
+    text = F.concat(F.octet_length(ip).cast("string"), F.lit(":"), ip, F.when(F.col("vkey.ua_null"), "-").otherwise("+"), ua)
+    # Never NULL, or joins would test it for NULL in the scan and so compute it twice.
+    return F.coalesce(F.unhex(F.left(F.sha2(text, 256), F.lit(32))), F.lit(b""))
+
+
 def session_rows(logs: DataFrame) -> DataFrame:
     """Rows that take part in sessions, with visitor key and chunk minute."""
     return (
@@ -99,14 +108,18 @@ def _with_session(rows: DataFrame, chunks: DataFrame) -> DataFrame:
 
 def sessionize_clients(logs: DataFrame, gap: str = GAP) -> DataFrame:
     """One row per visitor session with its span, requests, distinct
-    endpoints and errors."""
+    endpoints and errors.
+
+    Endpoints are counted by the visitor's digest; only the sessions carry the
+    address and user agent.
+    """
     rows = session_rows(logs)
-    chunks = session_chunks(rows, gap)
-    sessions = sessions_from_chunks(chunks)
+    sessions = sessions_from_chunks(session_chunks(rows, gap)).withColumn("vkey", visitor_digest())
+    narrow = rows.withColumn("vkey", visitor_digest())
     endpoints = (
         _with_session(
-            rows.where(F.col("endpoint").isNotNull()).select("vkey", "minute", "endpoint").distinct(),
-            chunks,
+            narrow.where(F.col("endpoint").isNotNull()).select("vkey", "minute", "endpoint").distinct(),
+            session_chunks(narrow, gap),
         )
         .groupBy("vkey", "session_start")
         .agg(F.count_distinct("endpoint").alias("distinct_endpoints"))
