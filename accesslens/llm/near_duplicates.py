@@ -147,12 +147,23 @@ def _linked(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _open_members(buckets: DataFrame, hub_links: DataFrame) -> DataFrame:
     """key and digest of the members of buckets that are not all linked with
-    one hub; ``hub_links`` has at most one link (a, b) for each node a."""
+    one hub; ``hub_links`` has at most one link (a, b) for each node a.
+
+    Similar texts share many bands, so buckets often have the same members.  Of
+    these, one is kept; two 64-bit sums over the members tell them apart.
+    """
     labelled = buckets.join(hub_links, F.col("doc_id") == F.col("a"), "left").select(
         "key", "digest", F.coalesce("b", "doc_id").alias("linked")
     )
-    spans = labelled.groupBy("key").agg(F.min("linked").alias("least"), F.max("linked").alias("most"))
-    return labelled.join(spans.where("least < most"), "key").select("key", "digest")
+    total = lambda *hashed: F.sum(F.xxhash64(*hashed).cast("decimal(38,0)"))
+    spans = labelled.groupBy("key").agg(
+        F.min("linked").alias("least"),
+        F.max("linked").alias("most"),
+        total("digest").alias("one"),
+        total(F.lit(1), "digest").alias("two"),
+    )
+    different = spans.where("least < most").groupBy("one", "two").agg(F.min("key").alias("key"))
+    return labelled.join(different, "key").select("key", "digest")
 
 
 def _in_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:

@@ -147,6 +147,16 @@ def test_near_duplicates_read_each_text_once_for_its_full_set(docs, monkeypatch)
     assert len(sets) == 1 and 0 < sets[0].count() == sets[0].select("digest").distinct().count()
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    # Made-up buckets: 1 and 2 are equal, 3 has one member less, 4 is linked with one hub.
+    members = {1: "abc", 2: "cba", 3: "ab", 4: "de"}
+    nodes = {x: n for n, x in enumerate("abcde")}
+    buckets = [(key, x.encode(), nodes[x]) for key, found in members.items() for x in found]
+    hub_links = spark.createDataFrame([(nodes["e"], nodes["d"])], "a long, b long")
+    left = near_duplicates._open_members(spark.createDataFrame(buckets, "key long, digest binary, doc_id long"), hub_links)
+    assert sorted((r.key, bytes(r.digest)) for r in left.collect()) == [(1, b"a"), (1, b"b"), (1, b"c"), (3, b"a"), (3, b"b")]
+
+
 def test_dropping_near_duplicates_keeps_columns_and_one_row_each(docs):
     left = near_duplicates.drop_near_duplicates(docs, 2)
     assert left.columns == docs.columns
